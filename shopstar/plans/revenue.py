@@ -1,11 +1,13 @@
-"""Revenue reports over the sales fact."""
+"""Revenue and order reports over the sales fact and the order dimension."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from shopstar.functions import month_start, text_key
 from shopstar.operators import reports
 from shopstar.plans.warehouse import Warehouse
+from shopstar.schema import TOTAL
 
 
 def revenue_report(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -18,3 +20,161 @@ def revenue_by_day_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue and fact count per product name, every group."""
     w = Warehouse.of(spark, data_dir)
     return reports.revenue_by_day_product(w.fact_sales, w.dim_products, w.dim_date)
+
+
+def _facts_with_category(w: Warehouse) -> DataFrame:
+    products = w.dim_products.select("product_id", "product_name",
+                                     text_key(F.col("category")).alias("category"))
+    return w.fact_sales.join(products, "product_id", "left")
+
+
+def revenue_by_month_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue, units and orders per product category (trimmed, lower case)."""
+    w = Warehouse.of(spark, data_dir)
+    facts = _facts_with_category(w).where(F.col("date_id").isNotNull())
+    return facts.groupBy(month_start(F.col("date_id")).alias("month"), "category").agg(
+        F.sum("total_amount").alias("revenue"), F.sum("quantity").cast("long").alias("units"),
+        F.countDistinct("order_id").alias("orders"))
+
+
+def revenue_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue, orders and buying customers per customer country."""
+    w = Warehouse.of(spark, data_dir)
+    customers = w.dim_customers.select("customer_id", text_key(F.col("country")).alias("country"))
+    facts = w.fact_sales.where(F.col("date_id").isNotNull()).join(customers, "customer_id", "left")
+    return facts.groupBy(month_start(F.col("date_id")).alias("month"), "country").agg(
+        F.sum("total_amount").alias("revenue"), F.countDistinct("order_id").alias("orders"),
+        F.countDistinct("customer_id").alias("customers"))
+
+
+def top_products_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` highest-revenue products of each category over all time.
+
+    The rank filter plans as a window group limit before the category
+    shuffle, so each task sends at most ``k`` products per category.
+    """
+    w = Warehouse.of(spark, data_dir)
+    products = w.dim_products.select("product_id", "product_name",
+                                     text_key(F.col("category")).alias("category"))
+    per_product = (w.fact_sales.where(F.col("product_id").isNotNull())
+                   .groupBy("product_id").agg(F.sum("total_amount").alias("revenue"),
+                                              F.sum("quantity").cast("long").alias("units"))
+                   .join(products, "product_id", "inner"))
+    ranked = per_product.withColumn("rank", F.row_number().over(
+        Window.partitionBy("category").orderBy(F.col("revenue").desc_nulls_last(), "product_id")))
+    return ranked.where(F.col("rank") <= k).select(
+        "category", F.col("rank").cast("int"), "product_id", "product_name", "revenue", "units")
+
+
+def category_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's revenue and share of its year's revenue."""
+    w = Warehouse.of(spark, data_dir)
+    facts = _facts_with_category(w).where(F.col("date_id").isNotNull() & F.col("total_amount").isNotNull())
+    per = facts.groupBy(F.year("date_id").alias("year"), "category").agg(
+        F.sum("total_amount").alias("revenue"))
+    # One row per year and category: a small table, so the year window is cheap.
+    year_total = F.sum("revenue").over(Window.partitionBy("year"))
+    return per.select(F.col("year").cast("int"), "category", "revenue",
+                      (F.col("revenue").cast("double") / year_total.cast("double")).alias("share"))
+
+
+def daily_revenue(w: Warehouse) -> DataFrame:
+    """Exact revenue per date that has facts; 0 where every amount is null."""
+    return (w.fact_sales.where(F.col("date_id").isNotNull()).groupBy("date_id")
+            .agg(F.coalesce(F.sum("total_amount"), F.lit(0).cast("decimal(22,2)")).alias("revenue")))
+
+
+def daily_revenue_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per day with running totals overall and within the calendar year.
+
+    The running windows order one row per calendar day, a table bounded by the
+    date span rather than by the data volume.
+    """
+    w = Warehouse.of(spark, data_dir)
+    daily = daily_revenue(w)
+    upto = Window.orderBy("date_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ytd = Window.partitionBy(F.year("date_id")).orderBy("date_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return daily.select("date_id", "revenue", F.sum("revenue").over(upto).alias("cumulative"),
+                        F.sum("revenue").over(ytd).alias("year_to_date"))
+
+
+def revenue_moving_average_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing seven-day mean of daily revenue for every day of the fact span.
+
+    Days without facts count as zero; the calendar is generated from the first
+    and last fact dates, one row per day.
+    """
+    w = Warehouse.of(spark, data_dir)
+    daily = daily_revenue(w)
+    span = daily.agg(F.min("date_id").alias("lo"), F.max("date_id").alias("hi"))
+    calendar = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("date_id"))
+    filled = calendar.join(daily, "date_id", "left").select(
+        "date_id", F.coalesce("revenue", F.lit(0).cast("decimal(22,2)")).alias("revenue"))
+    trailing = Window.orderBy("date_id").rowsBetween(-6, Window.currentRow)
+    return filled.select("date_id", "revenue", F.avg(F.col("revenue").cast("double")).over(trailing).alias("avg_7d"))
+
+
+def orders_by_status_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and copied totals per day and status, status without case or outer spaces."""
+    w = Warehouse.of(spark, data_dir)
+    orders = w.dim_orders.where(F.col("order_date").isNotNull())
+    return orders.groupBy(F.col("order_date").cast("date").alias("date_id"),
+                          text_key(F.col("status")).alias("status")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("total_amount"))
+
+
+def order_values(w: Warehouse) -> DataFrame:
+    """Per order reaching the fact: its date and the sum of its line amounts."""
+    return (w.fact_sales.where(F.col("date_id").isNotNull())
+            .groupBy("order_id", "date_id").agg(F.sum("total_amount").alias("value"))
+            .where(F.col("value").isNotNull()))
+
+
+def average_order_value_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average, smallest and largest order value per month."""
+    w = Warehouse.of(spark, data_dir)
+    return order_values(w).groupBy(month_start(F.col("date_id")).alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.avg(F.col("value").cast("double")).alias("avg_value"),
+        F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+
+
+def order_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per weekday (1 Monday to 7 Sunday) and hour, with their share."""
+    w = Warehouse.of(spark, data_dir)
+    orders = w.dim_orders.where(F.col("order_date").isNotNull())
+    per = orders.groupBy((F.weekday("order_date") + 1).cast("int").alias("weekday"),
+                         F.hour("order_date").cast("int").alias("hour")).agg(
+        F.count(F.lit(1)).alias("orders"))
+    # At most 168 rows, so one window over all of them is cheap.
+    return per.select("weekday", "hour", "orders",
+                      (F.col("orders") / F.sum("orders").over(Window.partitionBy())).alias("share"))
+
+
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per line count, with mean units; orders without lines count as 0 lines."""
+    w = Warehouse.of(spark, data_dir)
+    headers = w.staging.order_headers.where(F.col("order_id").isNotNull()).select("order_id").distinct()
+    lines = w.staging.order_lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"))
+    per_order = headers.join(lines, "order_id", "left").select(
+        F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
+        F.coalesce("units", F.lit(0)).cast("long").alias("units"))
+    return per_order.groupBy("lines").agg(F.count(F.lit(1)).alias("orders"),
+                                          F.avg(F.col("units").cast("double")).alias("avg_units"))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long headers take to land after the order time, per order month."""
+    w = Warehouse.of(spark, data_dir)
+    h = w.staging.order_headers.where(F.col("order_date").isNotNull())
+    delay = F.expr("timestampdiff(MICROSECOND, order_date, loaded_at)")
+    day = 86_400_000_000
+    h = h.select(month_start(F.col("order_date")).alias("month"), delay.alias("_d"))
+    return h.groupBy("month").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("_d") <= day, 1)).alias("within_1d"),
+        F.count(F.when((F.col("_d") > day) & (F.col("_d") <= 10 * day), 1)).alias("d1_to_10"),
+        F.count(F.when(F.col("_d") > 10 * day, 1)).alias("over_10d"),
+        F.count(F.when(F.col("_d") < 0, 1)).alias("negative"),
+        F.floor(F.max("_d") / F.lit(3_600_000_000)).cast("long").alias("max_delay_hours"))
