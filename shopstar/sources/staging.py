@@ -11,7 +11,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+# The load-time column of each staged table, used to replay staging as of a past load.
+LOAD_TIME = {
+    "order_lines": "loaded_at", "order_headers": "loaded_at", "customer_rows": "loaded_at",
+    "product_rows": "loaded_at", "feed_files": "fetched_at",
+}
 
 STAGED_TABLES = (
     "order_lines", "order_headers", "customer_rows", "product_rows", "feed_files",
@@ -69,3 +75,29 @@ class Staging:
         """Register every staged table as a temporary view under its name."""
         for name in STAGED_TABLES:
             self.table(name).createOrReplaceTempView(name)
+
+
+
+@dataclass
+class StagingWindow(Staging):
+    """Staging as loaded within a window of load times, ``[loaded_from, loaded_before)``.
+
+    Either bound may be left open. The filter is on each table's load-time
+    column, so it reaches the Parquet scan as a pushed predicate and row
+    groups outside the window are skipped. Tables without a load time (the
+    daily batch inputs) are read whole.
+    """
+
+    loaded_from: str | None = None
+    loaded_before: str | None = None
+
+    def table(self, name: str) -> DataFrame:
+        df = read_table(self.spark, self.data_dir, name)
+        col = LOAD_TIME.get(name)
+        if col is None:
+            return df
+        if self.loaded_from is not None:
+            df = df.where(F.col(col) >= F.lit(self.loaded_from).cast("timestamp_ntz"))
+        if self.loaded_before is not None:
+            df = df.where(F.col(col) < F.lit(self.loaded_before).cast("timestamp_ntz"))
+        return df
