@@ -225,3 +225,58 @@ def refresh_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
              "overflow", F.col("order_item_id")),
     ]
     return reduce(DataFrame.unionByName, parts).distinct()
+
+
+# Check SQL (DuckDB dialect) over the staged tables registered under their names.
+REPEATED_ORDER_IDS_SQL = """
+SELECT order_id, count(*) AS occurrences
+FROM order_headers
+GROUP BY order_id
+HAVING order_id IS NULL OR count(*) > 1
+"""
+
+LINES_MATCHING_SEVERAL_HEADERS_SQL = """
+SELECT l.order_item_id, l.order_id, count(*) AS matches
+FROM order_lines l
+JOIN order_headers h ON l.order_id = h.order_id
+GROUP BY l.order_item_id, l.order_id
+HAVING count(*) > 1
+"""
+
+LINES_WITHOUT_HEADER_SQL = """
+SELECT l.order_item_id, l.order_id, l.product_id, l.quantity, l.price, l.loaded_at
+FROM order_lines l
+WHERE l.order_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM order_headers h WHERE h.order_id = l.order_id)
+"""
+
+LINE_TOTALS_PER_ORDER_SQL = """
+SELECT order_id,
+       count(*) AS line_count,
+       count(*) FILTER (WHERE quantity IS NULL OR price IS NULL) AS lines_with_nulls,
+       CAST(coalesce(sum(quantity * price), 0) AS DECIMAL(22,2)) AS total
+FROM order_lines
+WHERE order_id IS NOT NULL
+GROUP BY order_id
+"""
+
+HEADER_VERSUS_LINE_TOTALS_SQL = """
+WITH winner AS (
+  SELECT order_id, total_amount FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY order_id
+        ORDER BY order_date DESC NULLS FIRST, customer_id ASC NULLS LAST, order_status ASC NULLS LAST,
+                 total_amount ASC NULLS LAST, source_file ASC NULLS LAST, loaded_at ASC NULLS LAST) AS rn
+    FROM order_headers WHERE order_id IS NOT NULL)
+  WHERE rn = 1),
+lines AS (
+  SELECT order_id, count(*) AS line_count, coalesce(sum(quantity * price), 0) AS line_total
+  FROM order_lines WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT w.order_id,
+       w.total_amount AS header_total,
+       CAST(coalesce(l.line_total, 0) AS DECIMAL(22,2)) AS line_total,
+       coalesce(l.line_count, 0) AS line_count,
+       CAST(w.total_amount - coalesce(l.line_total, 0) AS DECIMAL(23,2)) AS difference
+FROM winner w LEFT JOIN lines l ON w.order_id = l.order_id
+WHERE w.total_amount IS NULL OR w.total_amount <> coalesce(l.line_total, 0)
+"""

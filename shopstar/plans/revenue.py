@@ -178,3 +178,51 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("_d") > 10 * day, 1)).alias("over_10d"),
         F.count(F.when(F.col("_d") < 0, 1)).alias("negative"),
         F.floor(F.max("_d") / F.lit(3_600_000_000)).cast("long").alias("max_delay_hours"))
+
+
+# Check SQL (DuckDB dialect) over the staged tables registered under their
+# names. Both order reports read each order's winning header version.
+_WINNING_ORDERS = """
+WITH orders AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY order_id
+        ORDER BY order_date DESC NULLS FIRST, customer_id ASC NULLS LAST, order_status ASC NULLS LAST,
+                 total_amount ASC NULLS LAST, source_file ASC NULLS LAST, loaded_at ASC NULLS LAST) AS rn
+    FROM order_headers WHERE order_id IS NOT NULL)
+  WHERE rn = 1 AND order_date IS NOT NULL)
+"""
+
+ORDERS_PER_DAY_AND_STATUS_SQL = _WINNING_ORDERS + """
+SELECT CAST(order_date AS DATE) AS date_id,
+       lower(regexp_replace(order_status, '^\\s+|\\s+$', '', 'g')) AS status,
+       count(*) AS orders,
+       CAST(sum(total_amount) AS DECIMAL(22,2)) AS total_amount
+FROM orders
+GROUP BY 1, 2
+"""
+
+ORDERS_PER_WEEKDAY_HOUR_SQL = _WINNING_ORDERS + """
+SELECT CAST(isodow(order_date) AS INTEGER) AS weekday,
+       CAST(hour(order_date) AS INTEGER) AS hour,
+       count(*) AS orders,
+       count(*) / sum(count(*)) OVER () AS share
+FROM orders
+GROUP BY 1, 2
+"""
+
+HEADER_ARRIVAL_DELAYS_SQL = """
+WITH d AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS month,
+         epoch_us(loaded_at) - epoch_us(order_date) AS us
+  FROM order_headers WHERE order_date IS NOT NULL)
+SELECT month,
+       count(*) AS rows,
+       count(*) FILTER (WHERE us <= 86400000000) AS within_1d,
+       count(*) FILTER (WHERE us > 86400000000 AND us <= 864000000000) AS d1_to_10,
+       count(*) FILTER (WHERE us > 864000000000) AS over_10d,
+       count(*) FILTER (WHERE us < 0) AS negative,
+       CAST(floor(max(us) / 3600000000.0) AS BIGINT) AS max_delay_hours
+FROM d
+GROUP BY month
+"""
