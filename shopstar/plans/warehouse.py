@@ -192,3 +192,112 @@ SELECT DISTINCT CAST(order_date AS DATE) AS date_id,
 FROM order_headers
 WHERE order_date IS NOT NULL
 """
+
+# The whole star in DuckDB SQL over the staged tables: accepted feed objects
+# joined with catalogue rows as staged products, each dimension's winning
+# versions and the sales fact with its set-aside rules. The queries below
+# select from these common table expressions.
+_STAR_CTES = r"""
+WITH responses AS (
+  SELECT file_name, fetched_at, body,
+         CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY' THEN json_array_length(body) END AS n
+  FROM feed_files),
+objects AS (
+  SELECT file_name, fetched_at, item_pos, json_extract(body, '$[' || item_pos || ']') AS o
+  FROM (SELECT file_name, fetched_at, body, unnest(range(CAST(n AS BIGINT))) AS item_pos
+        FROM responses WHERE n > 0)),
+typed AS (
+  SELECT file_name, fetched_at, item_pos, o,
+         json_type(o) AS otype,
+         json_type(o, '$.id') AS id_type,
+         json_type(o, '$.title') AS title_type,
+         json_type(o, '$.price') AS price_type,
+         json_exists(o, '$.category') AS has_category,
+         json_extract_string(o, '$.price') AS price_text
+  FROM objects),
+priced AS (
+  SELECT *,
+         CASE WHEN price_type IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+                OR (price_type = 'VARCHAR' AND regexp_matches(price_text, '^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$'))
+              THEN TRY_CAST(trim(price_text) AS DECIMAL(10,2)) END AS price
+  FROM typed),
+verdict AS (
+  SELECT r.file_name,
+         bool_and(p.otype = 'OBJECT' AND p.id_type IS NOT NULL AND p.id_type <> 'NULL'
+                  AND p.title_type IS NOT NULL AND p.price IS NOT NULL) AS ok
+  FROM responses r LEFT JOIN priced p ON p.file_name = r.file_name
+  WHERE r.n IS NOT NULL
+  GROUP BY r.file_name),
+feed_rows AS (
+  SELECT p.file_name, CAST(p.item_pos AS INTEGER) AS item_pos,
+         CASE WHEN p.id_type = 'VARCHAR' THEN json_extract_string(p.o, '$.id')
+              ELSE CAST(CAST(json_extract_string(p.o, '$.id') AS HUGEINT) AS VARCHAR) END AS product_id,
+         json_extract_string(p.o, '$.title') AS name,
+         CASE WHEN NOT p.has_category THEN 'Misc' ELSE json_extract_string(p.o, '$.category') END AS category,
+         p.price, p.fetched_at
+  FROM priced p JOIN verdict v ON v.file_name = p.file_name
+  WHERE v.ok),
+staged_products AS (
+  SELECT product_id, name, category, price, source_file AS source, loaded_at FROM product_rows
+  UNION ALL
+  SELECT product_id, name, category, price, file_name AS source, fetched_at AS loaded_at FROM feed_rows),
+dim_products AS (
+  SELECT product_id, name AS product_name, category, price FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY product_id
+        ORDER BY price DESC NULLS FIRST, name ASC NULLS LAST, category ASC NULLS LAST,
+                 source ASC NULLS LAST, loaded_at ASC NULLS LAST) AS rn
+    FROM staged_products WHERE product_id IS NOT NULL)
+  WHERE rn = 1),
+dim_customers AS (""" + WINNING_CUSTOMER_VERSION_SQL + """),
+dim_orders AS (""" + WINNING_ORDER_VERSION_SQL + """),
+facts AS (
+  SELECT l.order_item_id, l.order_id, d.customer_id, l.product_id,
+         CAST(d.order_date AS DATE) AS date_id, l.quantity, l.price AS unit_price,
+         CAST(l.quantity * l.price AS DECIMAL(12,2)) AS total_amount
+  FROM order_lines l JOIN dim_orders d ON l.order_id = d.order_id
+  WHERE (l.product_id IS NULL OR l.product_id IN (SELECT product_id FROM dim_products))
+    AND (d.customer_id IS NULL OR d.customer_id IN (SELECT customer_id FROM dim_customers))
+    AND (l.quantity * l.price IS NULL OR abs(l.quantity * l.price) < 10000000000)),
+daily_product_revenue AS (
+  SELECT t.date_id AS date, p.product_name AS title,
+         CAST(sum(f.quantity * f.unit_price) AS DECIMAL(31,2)) AS revenue,
+         count(*) AS line_count
+  FROM facts f
+  JOIN dim_products p ON f.product_id = p.product_id
+  JOIN (SELECT DISTINCT CAST(order_date AS DATE) AS date_id FROM order_headers) t ON f.date_id = t.date_id
+  GROUP BY 1, 2)
+"""
+
+ACCEPTED_FEED_OBJECTS_SQL = _STAR_CTES + "SELECT * FROM feed_rows"
+
+HIGHEST_PRICED_PRODUCT_VERSION_SQL = _STAR_CTES + "SELECT * FROM dim_products"
+
+SALES_FACTS_SQL = _STAR_CTES + "SELECT * FROM facts"
+
+DAILY_REVENUE_PER_PRODUCT_NAME_SQL = _STAR_CTES + "SELECT * FROM daily_product_revenue"
+
+NEWEST_DAILY_PRODUCT_REVENUE_SQL = _STAR_CTES + """
+SELECT date, title, revenue FROM daily_product_revenue
+ORDER BY date DESC, title ASC NULLS LAST
+LIMIT 20
+"""
+
+LAST_LOADED_PRICE_SQL = _STAR_CTES + """
+SELECT product_id, price FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY product_id ORDER BY loaded_at DESC, source DESC, price DESC NULLS LAST) AS rn
+  FROM staged_products WHERE product_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = _STAR_CTES + """
+SELECT customer_id,
+       CAST(coalesce(sum(total_amount), 0) AS DECIMAL(22,2)) AS revenue,
+       count(DISTINCT order_id) AS orders,
+       count(*) AS lines,
+       CAST(coalesce(sum(total_amount), 0) AS DOUBLE) / count(DISTINCT order_id) AS avg_order_value
+FROM facts
+WHERE customer_id IS NOT NULL
+GROUP BY customer_id
+"""

@@ -23,7 +23,7 @@ def data_root() -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="shopstar-tests-")
     builder = SparkSession.builder.master("local[*]").appName("shopstar-tests")
-    conf = {**DEFAULT_CONF, "spark.sql.shuffle.partitions": "8",
+    conf = {**DEFAULT_CONF, "spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": f"{scratch}/checkpoint"}
     for key, value in conf.items():
         builder = builder.config(key, value)
