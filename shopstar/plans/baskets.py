@@ -70,3 +70,25 @@ def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     order = Window.orderBy(F.col("score").desc(), F.col("id"))
     return scores.select(F.col("id").alias("product_id"), "score",
                          F.row_number().over(order).cast("int").alias("rank"))
+
+
+# Check SQL (DuckDB dialect): pairs formed by a plain self-join of baskets.
+FREQUENT_PRODUCT_PAIRS_SQL = """
+WITH baskets AS (
+  SELECT DISTINCT l.order_id, l.product_id FROM order_lines l
+  WHERE l.product_id IS NOT NULL
+    AND l.order_id IN (SELECT order_id FROM order_headers WHERE order_id IS NOT NULL)),
+item AS (SELECT product_id, count(*) AS k FROM baskets GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS together
+  FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+  GROUP BY 1, 2 HAVING count(*) >= 20),
+counted AS (SELECT *, (SELECT count(DISTINCT order_id) FROM baskets) AS n FROM pairs)
+SELECT p.product_a, p.product_b, p.together,
+       p.together / p.n AS support,
+       p.together / ia.k AS confidence_ab,
+       (p.together / p.n) / ((ia.k / p.n) * (ib.k / p.n)) AS lift
+FROM counted p
+JOIN item ia ON ia.product_id = p.product_a
+JOIN item ib ON ib.product_id = p.product_b
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from shopstar.functions import month_start, text_key
 from shopstar.operators import reports
-from shopstar.plans.warehouse import Warehouse
+from shopstar.plans.warehouse import STAR_CTES, Warehouse
 from shopstar.schema import TOTAL
 
 
@@ -226,3 +226,66 @@ SELECT month,
 FROM d
 GROUP BY month
 """
+
+# Check SQL (DuckDB dialect) for the reports over the sales fact, built on the
+# star's common table expressions.
+_KEY = "lower(regexp_replace({0}, '^\\s+|\\s+$', '', 'g'))"
+
+MONTHLY_CATEGORY_REVENUE_SQL = STAR_CTES + f"""
+SELECT CAST(date_trunc('month', f.date_id) AS DATE) AS month, {_KEY.format('p.category')} AS category,
+       CAST(sum(f.total_amount) AS DECIMAL(22,2)) AS revenue, CAST(sum(f.quantity) AS BIGINT) AS units,
+       count(DISTINCT f.order_id) AS orders
+FROM facts f LEFT JOIN dim_products p ON f.product_id = p.product_id
+WHERE f.date_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
+MONTHLY_COUNTRY_REVENUE_SQL = STAR_CTES + f"""
+SELECT CAST(date_trunc('month', f.date_id) AS DATE) AS month, {_KEY.format('c.country')} AS country,
+       CAST(sum(f.total_amount) AS DECIMAL(22,2)) AS revenue, count(DISTINCT f.order_id) AS orders,
+       count(DISTINCT f.customer_id) AS customers
+FROM facts f LEFT JOIN dim_customers c ON f.customer_id = c.customer_id
+WHERE f.date_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
+TOP_TEN_PRODUCTS_PER_CATEGORY_SQL = STAR_CTES + f"""
+SELECT category, CAST(rank AS INTEGER) AS rank, product_id, product_name, revenue, units FROM (
+  SELECT *, row_number() OVER (PARTITION BY category ORDER BY revenue DESC NULLS LAST, product_id) AS rank
+  FROM (
+    SELECT p.product_id, p.product_name, {_KEY.format('p.category')} AS category,
+           CAST(sum(f.total_amount) AS DECIMAL(22,2)) AS revenue, CAST(sum(f.quantity) AS BIGINT) AS units
+    FROM facts f JOIN dim_products p ON f.product_id = p.product_id
+    GROUP BY 1, 2, 3))
+WHERE rank <= 10
+"""
+
+YEARLY_CATEGORY_SHARE_SQL = STAR_CTES + f"""
+SELECT year, category, revenue, CAST(revenue AS DOUBLE) / sum(CAST(revenue AS DOUBLE)) OVER (PARTITION BY year) AS share
+FROM (
+  SELECT CAST(year(f.date_id) AS INTEGER) AS year, {_KEY.format('p.category')} AS category,
+         CAST(sum(f.total_amount) AS DECIMAL(22,2)) AS revenue
+  FROM facts f LEFT JOIN dim_products p ON f.product_id = p.product_id
+  WHERE f.date_id IS NOT NULL AND f.total_amount IS NOT NULL
+  GROUP BY 1, 2)
+"""
+
+MONTHLY_ORDER_VALUE_SQL = STAR_CTES + """
+SELECT CAST(date_trunc('month', date_id) AS DATE) AS month, count(*) AS orders,
+       avg(CAST(value AS DOUBLE)) AS avg_value,
+       CAST(min(value) AS DECIMAL(22,2)) AS min_value, CAST(max(value) AS DECIMAL(22,2)) AS max_value
+FROM (SELECT order_id, date_id, sum(total_amount) AS value FROM facts
+      WHERE date_id IS NOT NULL GROUP BY 1, 2)
+WHERE value IS NOT NULL
+GROUP BY 1
+"""
+
+LINES_PER_ORDER_SQL = """
+WITH orders AS (SELECT DISTINCT order_id FROM order_headers WHERE order_id IS NOT NULL),
+per_order AS (
+  SELECT o.order_id, count(l.order_id) AS lines, coalesce(sum(l.quantity), 0) AS units
+  FROM orders o LEFT JOIN order_lines l ON l.order_id = o.order_id
+  GROUP BY o.order_id)
+SELECT lines, count(*) AS orders, avg(CAST(units AS DOUBLE)) AS avg_units
+FROM per_order GROUP BY lines
+"""

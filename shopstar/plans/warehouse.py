@@ -197,7 +197,7 @@ WHERE order_date IS NOT NULL
 # joined with catalogue rows as staged products, each dimension's winning
 # versions and the sales fact with its set-aside rules. The queries below
 # select from these common table expressions.
-_STAR_CTES = r"""
+STAR_CTES = r"""
 WITH responses AS (
   SELECT file_name, fetched_at, body,
          CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY' THEN json_array_length(body) END AS n
@@ -269,21 +269,21 @@ daily_product_revenue AS (
   GROUP BY 1, 2)
 """
 
-ACCEPTED_FEED_OBJECTS_SQL = _STAR_CTES + "SELECT * FROM feed_rows"
+ACCEPTED_FEED_OBJECTS_SQL = STAR_CTES + "SELECT * FROM feed_rows"
 
-HIGHEST_PRICED_PRODUCT_VERSION_SQL = _STAR_CTES + "SELECT * FROM dim_products"
+HIGHEST_PRICED_PRODUCT_VERSION_SQL = STAR_CTES + "SELECT * FROM dim_products"
 
-SALES_FACTS_SQL = _STAR_CTES + "SELECT * FROM facts"
+SALES_FACTS_SQL = STAR_CTES + "SELECT * FROM facts"
 
-DAILY_REVENUE_PER_PRODUCT_NAME_SQL = _STAR_CTES + "SELECT * FROM daily_product_revenue"
+DAILY_REVENUE_PER_PRODUCT_NAME_SQL = STAR_CTES + "SELECT * FROM daily_product_revenue"
 
-NEWEST_DAILY_PRODUCT_REVENUE_SQL = _STAR_CTES + """
+NEWEST_DAILY_PRODUCT_REVENUE_SQL = STAR_CTES + """
 SELECT date, title, revenue FROM daily_product_revenue
 ORDER BY date DESC, title ASC NULLS LAST
 LIMIT 20
 """
 
-LAST_LOADED_PRICE_SQL = _STAR_CTES + """
+LAST_LOADED_PRICE_SQL = STAR_CTES + """
 SELECT product_id, price FROM (
   SELECT *, row_number() OVER (
       PARTITION BY product_id ORDER BY loaded_at DESC, source DESC, price DESC NULLS LAST) AS rn
@@ -291,7 +291,7 @@ SELECT product_id, price FROM (
 WHERE rn = 1
 """
 
-CUSTOMER_LIFETIME_VALUE_SQL = _STAR_CTES + """
+CUSTOMER_LIFETIME_VALUE_SQL = STAR_CTES + """
 SELECT customer_id,
        CAST(coalesce(sum(total_amount), 0) AS DECIMAL(22,2)) AS revenue,
        count(DISTINCT order_id) AS orders,

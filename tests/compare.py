@@ -6,7 +6,6 @@ import datetime as dt
 import decimal
 import math
 import os
-from collections import Counter
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -19,7 +18,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
         return str(v.normalize()) if v != 0 else "0"
     if isinstance(v, (list, tuple)):
@@ -40,11 +39,22 @@ def duckdb_rows(sf_dir: str, sql: str) -> list[tuple]:
     return con.execute(sql).fetchall()
 
 
+def _cell_key(v):
+    if v is None:
+        return (1, "")
+    return (0, v) if isinstance(v, float) else (0, repr(v))
+
+
+def _same_cell(a, b) -> bool:
+    # Means summed in another order differ in the last bits of a double.
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
+
+
 def assert_same_rows(df: DataFrame, expected: list[tuple]) -> None:
-    got = Counter(tuple(_norm(v) for v in r) for r in df.collect())
-    want = Counter(tuple(_norm(v) for v in r) for r in expected)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} rows extra, e.g. {list(extra)[:3]}")
+    got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=lambda r: tuple(map(_cell_key, r)))
+    want = sorted((tuple(_norm(v) for v in r) for r in expected), key=lambda r: tuple(map(_cell_key, r)))
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    for g, w in zip(got, want):
+        assert len(g) == len(w) and all(_same_cell(a, b) for a, b in zip(g, w)), f"row {g} differs from {w}"
