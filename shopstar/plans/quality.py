@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types a
 
 from shopstar.functions import line_amount, overflows
 from shopstar.operators import integrity
-from shopstar.plans.warehouse import Warehouse
+from shopstar.plans.warehouse import STAR_CTES, Warehouse
 from shopstar.schema import TOTAL
 
 # Text limits of the staged columns, in characters.
@@ -280,3 +280,25 @@ SELECT w.order_id,
 FROM winner w LEFT JOIN lines l ON w.order_id = l.order_id
 WHERE w.total_amount IS NULL OR w.total_amount <> coalesce(l.line_total, 0)
 """
+
+LINES_WITH_UNKNOWN_PRODUCT_SQL = STAR_CTES + """
+SELECT order_item_id, product_id FROM order_lines
+WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM dim_products)
+"""
+
+CONSECUTIVE_ORDER_VERSIONS_SQL = """
+WITH versions AS (
+  SELECT DISTINCT order_id, customer_id, order_date, order_status, total_amount
+  FROM order_headers WHERE order_id IS NOT NULL),
+numbered AS (
+  SELECT *, row_number() OVER w AS version_no,
+         lag(order_status) OVER w AS old_status, lag(order_date) OVER w AS old_date,
+         lag(total_amount) OVER w AS old_total
+  FROM versions
+  WINDOW w AS (PARTITION BY order_id
+               ORDER BY order_date ASC NULLS LAST, customer_id DESC NULLS FIRST,
+                        order_status DESC NULLS FIRST, total_amount DESC NULLS FIRST))
+SELECT order_id, CAST(version_no AS INTEGER) AS version_no, old_status, order_status AS new_status,
+       old_date, order_date AS new_date, old_total, total_amount AS new_total
+FROM numbered WHERE version_no > 1
+"""

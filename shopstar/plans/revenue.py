@@ -289,3 +289,21 @@ per_order AS (
 SELECT lines, count(*) AS orders, avg(CAST(units AS DOUBLE)) AS avg_units
 FROM per_order GROUP BY lines
 """
+
+DAILY_RUNNING_TOTALS_SQL = STAR_CTES + """
+SELECT date_id, revenue,
+       CAST(sum(revenue) OVER (ORDER BY date_id) AS DECIMAL(32,2)) AS cumulative,
+       CAST(sum(revenue) OVER (PARTITION BY year(date_id) ORDER BY date_id) AS DECIMAL(32,2)) AS year_to_date
+FROM daily_revenue
+"""
+
+TRAILING_WEEK_AVERAGE_SQL = STAR_CTES + """
+, days AS (
+  SELECT CAST(unnest(generate_series(CAST(min(date_id) AS TIMESTAMP), CAST(max(date_id) AS TIMESTAMP),
+                                     INTERVAL 1 DAY)) AS DATE) AS date_id
+  FROM daily_revenue)
+SELECT d.date_id, CAST(coalesce(r.revenue, 0) AS DECIMAL(22,2)) AS revenue,
+       avg(CAST(coalesce(r.revenue, 0) AS DOUBLE)) OVER (
+           ORDER BY d.date_id ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS avg_7d
+FROM days d LEFT JOIN daily_revenue r ON d.date_id = r.date_id
+"""

@@ -249,6 +249,12 @@ dim_products AS (
                  source ASC NULLS LAST, loaded_at ASC NULLS LAST) AS rn
     FROM staged_products WHERE product_id IS NOT NULL)
   WHERE rn = 1),
+price_book AS (
+  SELECT product_id, price FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY product_id ORDER BY loaded_at DESC, source DESC, price DESC NULLS LAST) AS rn
+    FROM staged_products WHERE product_id IS NOT NULL)
+  WHERE rn = 1),
 dim_customers AS (""" + WINNING_CUSTOMER_VERSION_SQL + """),
 dim_orders AS (""" + WINNING_ORDER_VERSION_SQL + """),
 facts AS (
@@ -259,6 +265,9 @@ facts AS (
   WHERE (l.product_id IS NULL OR l.product_id IN (SELECT product_id FROM dim_products))
     AND (d.customer_id IS NULL OR d.customer_id IN (SELECT customer_id FROM dim_customers))
     AND (l.quantity * l.price IS NULL OR abs(l.quantity * l.price) < 10000000000)),
+daily_revenue AS (
+  SELECT date_id, CAST(coalesce(sum(total_amount), 0) AS DECIMAL(22,2)) AS revenue
+  FROM facts WHERE date_id IS NOT NULL GROUP BY date_id),
 daily_product_revenue AS (
   SELECT t.date_id AS date, p.product_name AS title,
          CAST(sum(f.quantity * f.unit_price) AS DECIMAL(31,2)) AS revenue,
@@ -283,13 +292,7 @@ ORDER BY date DESC, title ASC NULLS LAST
 LIMIT 20
 """
 
-LAST_LOADED_PRICE_SQL = STAR_CTES + """
-SELECT product_id, price FROM (
-  SELECT *, row_number() OVER (
-      PARTITION BY product_id ORDER BY loaded_at DESC, source DESC, price DESC NULLS LAST) AS rn
-  FROM staged_products WHERE product_id IS NOT NULL)
-WHERE rn = 1
-"""
+LAST_LOADED_PRICE_SQL = STAR_CTES + "SELECT * FROM price_book"
 
 CUSTOMER_LIFETIME_VALUE_SQL = STAR_CTES + """
 SELECT customer_id,
