@@ -92,3 +92,21 @@ FROM counted p
 JOIN item ia ON ia.product_id = p.product_a
 JOIN item ib ON ib.product_id = p.product_b
 """
+
+# Components by recursive reachability: fine for checking, quadratic in a component's size.
+COPURCHASE_COMPONENTS_SQL = """
+WITH RECURSIVE baskets AS (
+  SELECT DISTINCT l.order_id, l.product_id FROM order_lines l
+  WHERE l.product_id IS NOT NULL
+    AND l.order_id IN (SELECT order_id FROM order_headers WHERE order_id IS NOT NULL)),
+edges AS (
+  SELECT a.product_id AS src, b.product_id AS dst
+  FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+  GROUP BY 1, 2 HAVING count(*) >= 20),
+links AS (SELECT src, dst FROM edges UNION SELECT dst, src FROM edges),
+reach(src, dst) AS (
+  SELECT DISTINCT src, src FROM links
+  UNION
+  SELECT r.src, l.dst FROM reach r JOIN links l ON r.dst = l.src)
+SELECT src AS product_id, min(dst) AS component_id, count(*) AS component_size FROM reach GROUP BY src
+"""

@@ -302,3 +302,46 @@ SELECT order_id, CAST(version_no AS INTEGER) AS version_no, old_status, order_st
        old_date, order_date AS new_date, old_total, total_amount AS new_total
 FROM numbered WHERE version_no > 1
 """
+
+REPEATED_CONTENT_SQL = """
+SELECT 'order_headers' AS table_name, order_id AS content_key, count(*) AS copies,
+       min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded,
+       count(DISTINCT source_file) = 1 AS same_file
+FROM order_headers GROUP BY order_id, customer_id, order_date, order_status, total_amount HAVING count(*) >= 2
+UNION ALL
+SELECT 'order_lines', order_id, count(*), min(loaded_at), max(loaded_at), count(DISTINCT source_file) = 1
+FROM order_lines GROUP BY order_id, product_id, quantity, price HAVING count(*) >= 2
+UNION ALL
+SELECT 'customer_rows', customer_id, count(*), min(loaded_at), max(loaded_at), count(DISTINCT source_file) = 1
+FROM customer_rows GROUP BY customer_id, name, email, country, signup_date HAVING count(*) >= 2
+UNION ALL
+SELECT 'product_rows', product_id, count(*), min(loaded_at), max(loaded_at), count(DISTINCT source_file) = 1
+FROM product_rows GROUP BY product_id, name, category, price HAVING count(*) >= 2
+"""
+
+ROWS_PER_LANDED_FILE_SQL = """
+SELECT 'staging_customers' AS staging_table, source_file, count(*) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT customer_id, name, email, country, signup_date
+                              FROM customer_rows d WHERE d.source_file = c.source_file)) AS distinct_rows,
+       count(*) FILTER (WHERE customer_id IS NULL) AS null_key_rows,
+       min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
+FROM customer_rows c GROUP BY source_file
+UNION ALL
+SELECT 'staging_products', source_file, count(*),
+       (SELECT count(*) FROM (SELECT DISTINCT product_id, name, category, price
+                              FROM product_rows d WHERE d.source_file = p.source_file)),
+       count(*) FILTER (WHERE product_id IS NULL), min(loaded_at), max(loaded_at)
+FROM product_rows p GROUP BY source_file
+UNION ALL
+SELECT 'staging_orders', source_file, count(*),
+       (SELECT count(*) FROM (SELECT DISTINCT order_id, customer_id, order_date, order_status, total_amount
+                              FROM order_headers d WHERE d.source_file = h.source_file)),
+       count(*) FILTER (WHERE order_id IS NULL), min(loaded_at), max(loaded_at)
+FROM order_headers h GROUP BY source_file
+UNION ALL
+SELECT 'staging_order_items', source_file, count(*),
+       (SELECT count(*) FROM (SELECT DISTINCT order_id, product_id, quantity, price
+                              FROM order_lines d WHERE d.source_file = l.source_file)),
+       count(*) FILTER (WHERE order_id IS NULL), min(loaded_at), max(loaded_at)
+FROM order_lines l GROUP BY source_file
+"""
