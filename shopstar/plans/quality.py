@@ -345,3 +345,17 @@ SELECT 'staging_order_items', source_file, count(*),
        count(*) FILTER (WHERE order_id IS NULL), min(loaded_at), max(loaded_at)
 FROM order_lines l GROUP BY source_file
 """
+
+
+def _over_limit_sql(table: str, limits: dict[str, int]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS table_name, '{col}' AS column_name, source_file, {col} AS value, "
+        f"CAST(length({col}) AS INTEGER) AS length FROM {table} "
+        f"WHERE length(rtrim({col}, ' ')) > {limit}"
+        for col, limit in limits.items())
+
+
+OVER_LIMIT_TEXT_SQL = "\nUNION ALL\n".join([
+    _over_limit_sql("customer_rows", CUSTOMER_LIMITS),
+    _over_limit_sql("product_rows", PRODUCT_LIMITS),
+    _over_limit_sql("order_headers", ORDER_LIMITS)])

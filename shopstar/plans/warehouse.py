@@ -304,3 +304,16 @@ FROM facts
 WHERE customer_id IS NOT NULL
 GROUP BY customer_id
 """
+
+FACTS_WITH_DIMENSIONS_SQL = STAR_CTES + """
+, dim_date AS (""" + ORDER_DATES_SQL + """)
+SELECT f.order_item_id, f.order_id, f.customer_id, f.product_id, f.date_id, f.quantity, f.unit_price,
+       f.total_amount, c.name, c.email, c.country, c.signup_date, p.product_name, p.category, p.price,
+       o.customer_id AS order_customer_id, o.order_date, o.status, o.total_amount AS order_total_amount,
+       d.day, d.month, d.year
+FROM facts f
+LEFT JOIN dim_customers c ON f.customer_id = c.customer_id
+LEFT JOIN dim_products p ON f.product_id = p.product_id
+LEFT JOIN dim_orders o ON f.order_id = o.order_id
+LEFT JOIN dim_date d ON f.date_id = d.date_id
+"""
