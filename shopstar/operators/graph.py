@@ -1,41 +1,47 @@
 """Graph algorithms as iterated joins and aggregates.
 
-Connected components use minimum-label propagation: every node repeatedly
-takes the smallest label among itself and its neighbours until no label
-changes, which takes as many rounds as the longest shortest path in a
-component. PageRank is the power iteration of weighted edges. Both cut
-lineage with reliable checkpoints so long iterations stay cheap to plan and
-survive lost executors.
+Connected components alternate large-star and small-star steps: every node
+hands its smallest neighbour to its other neighbours, which halves long chains
+instead of walking them. PageRank is the power iteration of weighted edges.
+Both run until nothing changes and cut lineage in the shared folder, so
+long iterations stay cheap to plan and survive lost executors.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from shopstar.session import checkpoint_root
+from shopstar.session import checkpoint_root, stored
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _star_step(links: DataFrame) -> DataFrame:
+    """One large-star and one small-star step over links ``hi > lo``."""
+    both = links.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
+        links.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+    nearest = both.groupBy("u").agg(F.min("v").alias("_v")).select("u", F.least("u", "_v").alias("m"))
+    large = both.where("v > u").join(nearest, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
+    smallest = large.groupBy("hi").agg(F.min("lo").alias("m"))
+    moved = large.join(smallest, "hi").where("lo <> m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    return moved.unionByName(smallest.withColumnRenamed("m", "lo")).distinct()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node id of its component.
 
     ``nodes`` has column ``id``; ``edges`` has ``src`` and ``dst`` of the same
-    type and is read as undirected. Returns ``id, component``.
+    type and is read as undirected; null ends and loops link nothing. Steps
+    repeat until the links no longer change. Returns ``id, component``.
     """
-    checkpoint_root(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
-    labels = nodes.select("id", F.col("id").alias("component")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("id", "src"), "src") \
-            .groupBy(F.col("dst").alias("id")).agg(F.min("component").alias("_offer"))
-        nxt = labels.join(offers, "id", "left").select(
-            "id", F.least("component", F.coalesce("_offer", "component")).alias("component"),
-            (F.col("_offer") < F.col("component")).alias("_changed")).checkpoint()
-        changed = nxt.where(F.col("_changed")).limit(1).count()
-        labels = nxt.drop("_changed")
-        if not changed:
+    links = stored(edges.where("src <> dst").select(
+        F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct(), "links")
+    before = None
+    while True:
+        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo"))).first()
+        if state == before or state[0] == 0:
             break
-    return labels
+        before, links = state, stored(_star_step(links), "links")
+    return nodes.select("id").distinct().join(links.withColumnRenamed("hi", "id"), "id", "left").select(
+        "id", F.coalesce("lo", "id").alias("component"))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
@@ -68,7 +74,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
                 .agg(F.max(F.abs(F.col("score") - F.col("_old")))).collect()[0][0]
             ranks = nxt
             if delta is None or delta < tol:
-                break
+                return ranks
         else:
             ranks = nxt
-    return ranks
+    raise RuntimeError(f"PageRank still changes by more than {tol} after {max_rounds} rounds")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that every job relies on: ANSI casts, adaptive execution with skew
 # splitting, and wall-clock timestamps read without a session time zone.
@@ -38,20 +39,32 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep streaming progress write below it, so the
-    folder must be visible to every executor.
+    folder must be visible to every executor. Spark takes the setting only when
+    the session is built (``get_session(conf=...)`` or ``spark-submit --conf``).
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
         # A local session runs on one machine, so a private temporary folder is shared enough.
         root = tempfile.mkdtemp(prefix="shopstar-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows once as a table in the shared folder and read them back.
+
+    Cuts lineage like a checkpoint but computes the rows only once, and later
+    reads prune columns. The table stays until the shared folder is emptied.
+    """
+    folder = run_folder(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -128,6 +128,12 @@ def test_connected_components_match_union_find(spark):
     assert got == want
 
 
+def test_a_chain_of_many_nodes_is_one_component(spark):
+    nodes = spark.range(300)
+    edges = nodes.where("id > 0").selectExpr("id AS src", "id - 1 AS dst")
+    assert {row.component for row in connected_components(nodes, edges).collect()} == {0}
+
+
 def test_pagerank_matches_power_iteration(spark):
     edges = [(0, 1, 3.0), (1, 2, 1.0), (2, 0, 2.0), (2, 3, 5.0), (4, 5, 1.0)]
     n = 6
