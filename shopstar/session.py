@@ -59,12 +59,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
+def stored(rows: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write rows once as a table in the shared folder and read them back.
 
     Cuts lineage like a checkpoint but computes the rows only once, and later
     reads prune columns. The table stays until the shared folder is emptied.
     """
     folder = run_folder(rows.sparkSession, name)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
