@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from shopstar.llm.common import documents
-from shopstar.llm.tokens import END_ID, ID_TYPE, WordEncoder, tokenizer_path
+from shopstar.llm.tokens import END_ID, ID_TYPE, tokenizer_path, worker_encoder
 from shopstar.session import stored
 
 SEQUENCE = 4096
@@ -34,7 +34,7 @@ PIECES = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequen
 def _queue_tokens(path: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Encode documents and number the tokens of each source within the task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, sent = WordEncoder(path, end_id), TaskContext.get().partitionId(), {}
+        encoder, part, sent = worker_encoder(path, end_id), TaskContext.get().partitionId(), {}
         for batch in batches:
             for i in range(0, batch.num_rows, 1000):
                 rows = batch.slice(i, 1000)

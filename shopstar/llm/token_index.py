@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from shopstar.llm.common import documents
-from shopstar.llm.tokens import END_ID, ID_TYPE, WordEncoder, tokenizer_path
+from shopstar.llm.tokens import END_ID, ID_TYPE, tokenizer_path, worker_encoder
 from shopstar.session import run_folder
 
 # A shard closes once it holds this many tokens: 4 MB of bit-planes at 16 bits.
@@ -119,7 +119,7 @@ class WaveletMatrix:
 
 def _build(path: str, end_id: int, shard_tokens: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, shard = WordEncoder(path, end_id), TaskContext.get().partitionId(), 0
+        encoder, part, shard = worker_encoder(path, end_id), TaskContext.get().partitionId(), 0
         docs, ids, held = [], [], 0
 
         def close() -> pa.RecordBatch:

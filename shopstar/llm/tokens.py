@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -11,6 +13,8 @@ from tokenizers import Tokenizer
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 ID_TYPE = "<u4"
+# A word that may start in capitals or end in one punctuation mark.
+FORM = re.compile(rb"(.*[A-Za-z0-9])([.,;:!?]?)", re.DOTALL)
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -22,8 +26,9 @@ class WordEncoder:
     """Encode texts to little-endian 32-bit ids, each followed by an end id.
 
     A tokenizer that drops white space gives a text the ids of its words in
-    turn, so each distinct word is encoded once and remembered. One that keeps
-    white space encodes whole texts.
+    turn, so each distinct word is encoded once and remembered. Where case and
+    closing punctuation do not change a word's own ids, its forms share them. A
+    tokenizer that keeps white space encodes whole texts.
     """
 
     def __init__(self, path: str, end_id: int = END_ID, remembered: int = 1_000_000, texts_at_once: int = 200):
@@ -32,12 +37,26 @@ class WordEncoder:
         self.end = np.array([end_id], ID_TYPE).tobytes()
         self.known: dict[bytes, bytes] = {}
         self.remembered, self.texts_at_once = remembered, texts_at_once
-        self.by_word = self._ids([" a\n\tb "]) == [b"".join(self._ids(["a", "b"]))]
+        spaced, a, b, upper, stop, stopped = self._ids([" a\n\tb ", "a", "b", "A", ".", "a."])
+        self.by_word = spaced == a + b
+        self.by_form = self.by_word and upper == a and stopped == a + stop
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         # Texts are encoded without character offsets, which are not needed here.
         return [np.array(e.ids, ID_TYPE).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: set[bytes]) -> None:
+        """Remember the ids of new words, by way of their plain forms."""
+        forms = {}
+        for word in words if self.by_form else ():
+            # Marks such as <|endoftext|> are read by exact spelling.
+            if b"<" not in word and (match := FORM.fullmatch(word)):
+                forms[word] = match[1].lower(), match[2]
+        plain = words.difference(forms).union(*forms.values()).difference(self.known)
+        self.known.update(zip(plain, self._ids([w.decode() for w in plain])))
+        for word, (core, stop) in forms.items():
+            self.known[word] = self.known[core] + self.known[stop]
+
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text; a null text has only the end id."""
         texts = list(texts)
@@ -46,11 +65,17 @@ class WordEncoder:
             if not self.by_word:
                 yield from (ids + self.end for ids in self._ids(some))
                 continue
-            # Bytes split at exactly the ASCII white space.
+            # Bytes split, and change case, at exactly the ASCII characters.
             split = [t.encode().split() for t in some]
-            new = list(set().union(*split).difference(self.known))
-            self.known.update(zip(new, self._ids([w.decode() for w in new])))
+            if new := set().union(*split).difference(self.known):
+                self._learn(new)
             for words in split:
                 yield b"".join(map(self.known.__getitem__, words)) + self.end
             if len(self.known) > self.remembered:
                 self.known.clear()
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(path: str, end_id: int) -> WordEncoder:
+    """The encoder that a worker process keeps from one task to the next."""
+    return WordEncoder(path, end_id)
