@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from xxhash import xxh64_intdigest
 
-from shopstar.llm.common import documents
+from shopstar.llm.common import documents, shuffle_tasks
 from shopstar.operators.graph import connected_components
 from shopstar.session import stored
 
@@ -63,49 +63,50 @@ def _segments() -> list[tuple[int, int]]:
 def chain_keys(prints: np.ndarray) -> np.ndarray:
     """For every fingerprint one key per chain of two segments and bit left out of the second.
 
-    A key mixes the number of its kind into the bits that the chain covers.
+    The key's lowest three bits number the segment from which the chain starts.
     """
     keys, kind = [], 0
     for i, (low, high) in enumerate(_segments()):
         second = range(*_segments()[(i + 1) % SEGMENTS])
         chain = sum(1 << b for b in (*range(low, high), *second))
         for bit in second:
-            seen = prints & np.uint64(chain & ~(1 << bit))
-            keys.append((seen ^ np.uint64(kind * 0x9E3779B97F4A7C15 % 2 ** 64)) * np.uint64(0xD6E8FEB86659FD93))
             kind += 1
+            seen = (prints & np.uint64(chain & ~(1 << bit))) ^ np.uint64(kind * 0x9E3779B97F4A7C15 % 2 ** 64)
+            mixed = (seen ^ seen >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+            keys.append(mixed & ~np.uint64(7) | np.uint64(i))
     return np.stack(keys, 1)
 
 
-def within_chains(a: np.uint64, others: np.ndarray) -> np.ndarray:
-    """Which fingerprints are within ``MOST_BITS`` bits, testing chains before the whole."""
-    differ = a ^ others
-    likely = np.zeros(len(others), bool)
-    counts = np.stack([np.bitwise_count(differ & np.uint64(sum(1 << b for b in range(*s)))) for s in _segments()])
-    for start in range(SEGMENTS):
-        total, holds = np.zeros(len(others), np.int64), np.ones(len(others), bool)
-        for n in range(1, SEGMENTS):
-            total = total + counts[(start + n - 1) % SEGMENTS]
-            holds &= total * SEGMENTS <= n * MOST_BITS
-        likely |= holds
-    found = np.flatnonzero(likely)
-    return found[np.bitwise_count(differ[found]) <= MOST_BITS]
+def chain_masks(start: int) -> list[tuple[int, int]]:
+    """Bits of ever longer chains from a segment, each with the differences it may hold."""
+    masks, chain = [], 0
+    for n in range(1, SEGMENTS + 1):
+        chain |= sum(1 << b for b in range(*_segments()[(start + n - 1) % SEGMENTS]))
+        masks.append((chain, n * MOST_BITS // SEGMENTS))
+    return masks[2:]  # the key holds the first two
 
 
-def bucket_links(prints: np.ndarray) -> list[tuple[int, int]]:
-    """Links that connect all fingerprints of a bucket that are near each other.
+def bucket_links(prints: np.ndarray, start: int) -> list[tuple[int, int]]:
+    """Tie each fingerprint of a bucket to the smallest that it is linked with there.
 
-    Each fingerprint reached is compared with those not reached yet, so a dense
-    bucket costs little more than its size and yields one link per member.
+    Everything just reached is compared with everything not reached yet, in
+    blocks, so a dense bucket costs little more than its size and yields one
+    row per member.
     """
-    links, waiting = [], prints
-    while len(waiting):
-        frontier, waiting = [waiting[0]], waiting[1:]
-        while frontier and len(waiting):
-            at = frontier.pop()
-            near = within_chains(at, waiting)
-            links += zip(repeat(int(at)), waiting[near].tolist())
-            frontier += list(waiting[near])
-            waiting = np.delete(waiting, near)
+    links, waiting, masks = [], np.sort(prints), chain_masks(start)
+    while len(waiting) > 1:
+        root, reached, waiting = int(waiting[0]), waiting[:1], waiting[1:]
+        while len(reached) and len(waiting):
+            near = np.zeros(len(waiting), bool)
+            step = max(1, (1 << 20) // len(waiting))
+            for i in range(0, len(reached), step):
+                differ = reached[i:i + step, None] ^ waiting
+                close = np.ones(differ.shape, bool)
+                for chain, most in masks:
+                    close &= np.bitwise_count(differ & np.uint64(chain)) <= most
+                near |= close.any(0)
+            reached, waiting = waiting[near], waiting[~near]
+            links += zip(repeat(root), reached.tolist())
     return links
 
 
@@ -119,22 +120,42 @@ def _emit_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _link_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Buckets arrive whole, as sorted arrays."""
-    for batch in batches:
-        links = [link for bucket in batch["prints"] for link in bucket_links(bucket.values.to_numpy().view(np.uint64))]
-        ends = np.array(links, np.uint64).reshape(-1, 2).view(np.int64)
-        yield pa.record_batch({"src": pa.array(ends[:, 0].copy()), "dst": pa.array(ends[:, 1].copy())})
+    """Rows arrive ordered by key; a bucket may go on in the next batch."""
+    def links(keys: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
+        heads = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1 if len(keys) else keys))
+        sizes, found = np.diff(heads, append=len(keys)), []
+        pairs = heads[sizes == 2]  # most buckets; tested together
+        one, two = prints[pairs], prints[pairs + 1]
+        near = np.bitwise_count(one ^ two) <= MOST_BITS
+        found += zip(one[near].tolist(), two[near].tolist())
+        for head, size in zip(heads[sizes > 2].tolist(), sizes[sizes > 2].tolist()):
+            found += bucket_links(prints[head:head + size], int(keys[head]) & 7)
+        ends = np.array(found, np.uint64).reshape(-1, 2).view(np.int64)
+        return pa.record_batch({"src": pa.array(ends[:, 0].copy()), "dst": pa.array(ends[:, 1].copy())})
+
+    keys, prints = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for batch in (b for b in batches if b.num_rows):
+        keys.append(batch["key"].to_numpy())
+        prints.append(batch["print"].to_numpy().view(np.uint64))
+        if keys[-1][0] == keys[-1][-1] == (keys[-2][-1] if len(keys[-2]) else keys[-1][0]):
+            continue
+        k, p = np.concatenate(keys), np.concatenate(prints)
+        last = int(np.searchsorted(k, k[-1]))
+        yield links(k[:last], p[:last])
+        keys, prints = [k[last:]], [p[last:]]
+    yield links(np.concatenate(keys), np.concatenate(prints))
 
 
 def link_fingerprints(prints: DataFrame) -> DataFrame:
     """Component of each distinct ``print``: fingerprints joined by chains of near ones.
 
-    A bucket holds distinct fingerprints that share 25 bits, so copies of a text
+    A bucket holds distinct fingerprints that share 24 bits, so copies of a text
     add nothing to it. Returns ``id, component``.
     """
-    keyed = prints.select("print").mapInArrow(_emit_keys, "key long, print long")
-    buckets = keyed.groupBy("key").agg(F.collect_list("print").alias("prints")).where(F.size("prints") > 1)
-    links = buckets.select("prints").mapInArrow(_link_buckets, "src long, dst long").distinct()
+    # Each fingerprint becomes 64 rows, so few bytes are spread over all tasks first.
+    keyed = prints.select("print").repartition(shuffle_tasks(prints.sparkSession), "print") \
+        .mapInArrow(_emit_keys, "key long, print long")
+    links = keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_link_buckets, "src long, dst long").distinct()
     return connected_components(prints.select(F.col("print").alias("id")), links)
 
 
