@@ -25,8 +25,8 @@ LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 END = b""  # stands for the end of a text, and before its first word
 # Weight of a word's own frequency, in occurrences of its predecessor.
 PRIOR = 2000.0
-BLOCK_TOKENS, BLOCK_DOCS = 1 << 20, 1 << 15
-TASK_TOKENS = 1 << 22
+BLOCK_TOKENS, BLOCK_DOCS = 1 << 21, 1 << 15
+TASK_TOKENS = 1 << 21
 TRAINED = 1 << 15  # set in a document's number if the model learns from it
 
 ROUTED = "task int, block long, ids array<long>, words binary, runs binary, before binary, docs binary"
@@ -120,81 +120,65 @@ class EliasFano:
 class NgramTrie:
     """Words and, below each, the predecessors it was seen with.
 
-    The first level holds the sorted words, their smoothed probabilities and
-    monotone pointers to the second; there a predecessor is a 32-bit number
-    that need only be unique below its word, with a probability quantised to 16
-    bits. Every level is one flat array that is read in place.
+    The first level holds a smoothed probability for every word and monotone
+    pointers to the second; there a predecessor is a 32-bit number that need
+    only be unique below its word, with a probability quantised to 16 bits.
+    Every level is one flat array that is read in place.
     """
 
-    def __init__(self, words: np.ndarray, before: np.ndarray, own: Callable[[np.ndarray, np.ndarray], np.ndarray]):
-        """``own`` gives the weighted probability of words from their hashes and counts."""
-        order = np.lexsort((before, words))
-        words, before = words[order], before[order]
-        fresh = np.ones(len(words), bool)
-        fresh[1:] = (words[1:] != words[:-1]) | (before[1:] != before[:-1])
-        heads = np.flatnonzero(fresh)
-        counts = np.diff(heads, append=len(words))
-        self.successors = before[heads]
-        self.words, starts = np.unique(words[heads], return_index=True)
-        self.pointers = EliasFano(np.append(starts, len(heads)))
-        self.counts = np.add.reduceat(counts, starts) if len(heads) else counts
-        self.own = own(self.words, self.counts)
-        logs = np.log10(counts + np.repeat(self.own, np.diff(np.append(starts, len(heads)))))
+    def __init__(self, pairs: np.ndarray, own: np.ndarray):
+        """``pairs`` are sorted occurrences, word number over predecessor; ``own`` weighs the words alone."""
+        heads = np.flatnonzero(np.diff(pairs, prepend=~pairs[:1]))
+        counts, parents = np.diff(heads, append=len(pairs)), (pairs[heads] >> np.uint64(32)).astype(np.int64)
+        self.predecessors, self.own = pairs[heads].astype(np.uint32), np.log10(own)
+        self.pointers = EliasFano(np.searchsorted(parents, np.arange(len(own) + 1)))
+        logs = np.log10(counts + own[parents])
         self.least, self.step = (float(logs.min()), float(np.ptp(logs)) / 65535 or 1.0) if len(logs) else (0.0, 1.0)
         self.codes = np.rint((logs - self.least) / self.step).astype(np.uint16)
 
-    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Place of each word in the first level, and whether it is there."""
-        if not len(self.words):
-            return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return at, self.words[at] == words
-
-    def search(self, parent: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Logarithm of count and prior for predecessors below their word, and whether they were seen."""
-        pointers = self.pointers.values()
-        low, end = pointers[parent], pointers[parent + 1]
-        high = end.copy()
-        while (open_ := low < high).any():
-            middle = (low + high) // 2
-            less = open_ & (self.successors[np.minimum(middle, len(self.successors) - 1)] < before)
-            low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
-        at = np.minimum(low, len(self.successors) - 1)
-        return self.least + self.step * self.codes[at], (low < end) & (self.successors[at] == before)
+    def search(self, pairs: np.ndarray) -> np.ndarray:
+        """Logarithm of count and prior for sorted pairs; for pairs never seen, of the prior alone."""
+        parents = (pairs >> np.uint64(32)).astype(np.int64)
+        if not len(self.codes):
+            return self.own[parents]
+        # The pointers place each predecessor below its word, which orders the whole level.
+        sizes = np.diff(self.pointers.values())
+        level = np.repeat(np.arange(len(sizes), dtype=np.uint64) << np.uint64(32), sizes) | self.predecessors
+        at = np.minimum(np.searchsorted(level, pairs), len(level) - 1)
+        return np.where(level[at] == pairs, self.least + self.step * self.codes[at], self.own[parents])
 
 
 def _score_task(total: int, distinct: int, frequent: np.ndarray, frequent_counts: np.ndarray,
                 prior: float) -> Callable[[pa.Table], pa.Table]:
     """Build the trie of a task's words and add up the scores of their occurrences per document."""
-    def counts_of(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(frequent, words), max(len(frequent) - 1, 0))
-        return np.where(frequent[at] == words, frequent_counts[at], counts) if len(frequent) else counts
-
-    def own(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        return prior * (counts_of(words, counts) + 0.5) / (total + 0.5 * (distinct + 1))
-
     def run(table: pa.Table) -> pa.Table:
         column = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in table[name]]
         docs = column("docs", np.uint16)
-        words = np.concatenate([np.repeat(w, r) for w, r in zip(column("words", np.uint64), column("runs", np.uint32))])
-        before, learn = np.concatenate(column("before", np.uint32)), np.concatenate(docs) >= TRAINED
-        trie = NgramTrie(words[learn], before[learn], own)
-        at, known = trie.find(words)
-        counts = counts_of(words, np.where(known, trie.counts[at], 0) if len(trie.words) else np.zeros(len(words), np.int64))
-        score = np.log10(own(words, counts))
-        logs, seen = trie.search(at[known], before[known]) if known.any() else (score[:0], known[:0])
-        score[known] = np.where(seen, logs, score[known])
+        words, number = np.unique(np.concatenate(column("words", np.uint64)), return_inverse=True)
+        number = np.repeat(number, np.concatenate(column("runs", np.uint32)))
+        pairs = number.astype(np.uint64) << np.uint64(32) | np.concatenate(column("before", np.uint32))
+        learn = np.concatenate(docs) >= TRAINED
+        counts = np.bincount(number[learn], minlength=len(words))
+        if len(frequent):
+            at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
+            counts = np.where(frequent[at] == words, frequent_counts[at], counts)
+        own = prior * (counts + 0.5) / (total + 0.5 * (distinct + 1))
+        order = np.argsort(pairs)
+        pairs = pairs[order]
+        score = np.empty(len(pairs))
+        score[order] = NgramTrie(pairs[learn[order]], own).search(pairs)
         # The word is also the predecessor of the next one, whose probability it divides.
-        score -= np.log10(counts + prior)
-        sums, ends = [], np.cumsum([len(d) for d in docs])
-        for d, end in zip(docs, ends.tolist()):
-            here = slice(end - len(d), end)
-            names, place = np.unique(d, return_inverse=True)
-            add = lambda x: np.bincount(place, x[here], len(names))
-            sums.append((names.tobytes(), np.stack([add(np.ones(len(words))), add(counts > 0), add(np.log10(counts + 0.5)), add(score)])
-                         .tobytes()))
-        return pa.table({"block": table["block"], "ids": table["ids"], "docs": pa.array([n for n, _ in sums], pa.binary()),
-                         "sums": pa.array([s for _, s in sums], pa.binary())})
+        score -= np.log10(counts + prior)[number]
+        known, base, end, names, sums = counts > 0, np.log10(counts + 0.5), 0, [], []
+        for doc in docs:
+            here, end = slice(end, end + len(doc)), end + len(doc)
+            rows = np.bincount(doc)
+            held = np.flatnonzero(rows)
+            add = lambda x: np.bincount(doc, x)[held]
+            names.append(held.astype(np.uint16).tobytes())
+            sums.append(np.stack([rows[held], add(known[number[here]]), add(base[number[here]]), add(score[here])]).tobytes())
+        return pa.table({"block": table["block"], "ids": table["ids"], "docs": pa.array(names, pa.binary()),
+                         "sums": pa.array(sums, pa.binary())})
     return run
 
 
