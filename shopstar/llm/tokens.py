@@ -6,6 +6,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -40,6 +41,8 @@ class WordEncoder:
         spaced, a, b, upper, stop, stopped = self._ids([" a\n\tb ", "a", "b", "A", ".", "a."])
         self.by_word = spaced == a + b
         self.by_form = self.by_word and upper == a and stopped == a + stop
+        # After the forms are split off, a word in small letters has nothing left to normalise.
+        self.by_merges = self.by_form and [t.id for t in self.tokenizer.model.tokenize("a")] == np.frombuffer(a, ID_TYPE).tolist()
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         # Texts are encoded without character offsets, which are not needed here.
@@ -53,7 +56,12 @@ class WordEncoder:
             if b"<" not in word and (match := FORM.fullmatch(word)):
                 forms[word] = match[1].lower(), match[2]
         plain = words.difference(forms).union(*forms.values()).difference(self.known)
-        self.known.update(zip(plain, self._ids([w.decode() for w in plain])))
+        # Words of plain letters are looked up in the merge table directly.
+        letters = {w for w in plain if w.isalpha() and w.islower()} if self.by_merges else set()
+        for word in letters:
+            self.known[word] = np.array([t.id for t in self.tokenizer.model.tokenize(word.decode())], ID_TYPE).tobytes()
+        others = plain - letters
+        self.known.update(zip(others, self._ids([w.decode() for w in others])))
         for word, (core, stop) in forms.items():
             self.known[word] = self.known[core] + self.known[stop]
 
@@ -67,7 +75,7 @@ class WordEncoder:
                 continue
             # Bytes split, and change case, at exactly the ASCII characters.
             split = [t.encode().split() for t in some]
-            if new := set().union(*split).difference(self.known):
+            if new := set(filterfalse(self.known.__contains__, chain.from_iterable(split))):
                 self._learn(new)
             for words in split:
                 yield b"".join(map(self.known.__getitem__, words)) + self.end
