@@ -75,9 +75,11 @@ def days_before(as_of: Column, n: Column) -> Column:
 
 
 def trailing_trim_to(c: Column, limit: int) -> Column:
-    """Cut surplus trailing spaces beyond ``limit`` characters, as a typed write does."""
-    trimmed = F.regexp_replace(c, " +$", "")
-    return F.when(F.length(c) > limit, F.rpad(trimmed, limit, " ")).otherwise(c)
+    """Cut surplus trailing spaces beyond ``limit`` characters, as a typed write does.
+
+    Text that is too long without them stays whole; refusing it is the caller's part.
+    """
+    return F.when((F.length(c) > limit) & ~too_long(c, limit), F.substring(c, 1, limit)).otherwise(c)
 
 
 def too_long(c: Column, limit: int) -> Column:

@@ -26,9 +26,8 @@ def keep_first_rank(ranked: DataFrame, rank_col: str = "rn") -> DataFrame:
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
-    """One row per non-null key: the first by ``order_by``."""
-    non_null = df.where(F.col(keys[0]).isNotNull()) if len(keys) == 1 else df
-    return keep_first_rank(rank_per_key(non_null, keys, order_by))
+    """One row per key without nulls: the first by ``order_by``."""
+    return keep_first_rank(rank_per_key(df.dropna(subset=list(keys)), keys, order_by))
 
 
 def ascending_nulls_last(cols: Sequence[str]) -> list[Column]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 from shopstar.operators.integrity import check_merge_cardinality
 
@@ -39,11 +39,11 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
 def insert_if_absent(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add source rows whose key the target lacks; existing rows stay as they are.
 
-    A key repeated in the source is added once, taking its smallest row.
+    A key repeated in the source is added once, taking its smallest row; a key
+    with a null in any column is never added.
     """
     keys = list(keys)
-    source = source.select(*target.columns).where(
-        F.coalesce(*[F.col(k).isNotNull() for k in keys]))
+    source = source.select(*target.columns).dropna(subset=keys)
     others = [c for c in target.columns if c not in keys]
     if others:
         from shopstar.operators.dedupe import latest_per_key, ascending_nulls_last

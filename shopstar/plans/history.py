@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shopstar.operators.merge import insert_if_absent, upsert
 from shopstar.operators.star import CUSTOMER_COLUMNS
 from shopstar.plans.warehouse import Warehouse
+from shopstar.session import stored
 from shopstar.sources.staging import StagingWindow
 
 # The load time at which staging is split into an earlier and a later load.
@@ -34,11 +35,11 @@ def upsert_by_key(spark: SparkSession, data_dir: str, split: str = DEFAULT_SPLIT
 
     New keys are inserted, matched keys take every source column (nulls
     included) and unmatched target rows stay. A source with a repeated or null
-    key is refused before anything is merged.
+    key is refused before anything is merged. Returns the merged table as written.
     """
     target = _before(spark, data_dir, split).dim_customers
     source = _from(spark, data_dir, split).dim_customers
-    return upsert(target, source, ["customer_id"], check=True)
+    return stored(upsert(target, source, ["customer_id"], check=True), "dim-customers")
 
 
 def insert_new_dates(spark: SparkSession, data_dir: str, split: str = DEFAULT_SPLIT) -> DataFrame:

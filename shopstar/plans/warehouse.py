@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopstar.operators import star
 from shopstar.operators.merge import insert_if_absent, upsert
+from shopstar.schema import WAREHOUSE_TABLES
+from shopstar.session import run_folder
 from shopstar.sources.feed import product_feed_ingest
+from shopstar.sources.published import current_version, publish, read_published
 from shopstar.sources.staging import Staging
 
 
@@ -93,33 +97,73 @@ def _empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame([], df.schema)
 
 
-def load_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert each customer's winning version into an empty ``dim_customers``."""
-    built = Warehouse.of(spark, data_dir).dim_customers
-    return upsert(_empty_like(spark, built), built, ["customer_id"], check=False)
+def _quarantined(df: DataFrame, table: str, reason, source) -> DataFrame:
+    return df.select(F.lit(table).alias("table_name"), reason.alias("reason"),
+                     source.cast("string").alias("source_file"),
+                     F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("record"))
+
+
+def set_aside_by_table(w: Warehouse, fact_quarantine: DataFrame) -> dict[str, DataFrame]:
+    """The staged rows that each table's load leaves out, with the reason."""
+    s = w.staging
+    return {
+        "dim_customers": _quarantined(s.customer_rows.where(F.col("customer_id").isNull()), "dim_customers",
+                     F.lit("null_customer_id"), F.col("source_file")),
+        "dim_products": _quarantined(w.staged_products.where(F.col("product_id").isNull()), "dim_products",
+                     F.lit("null_product_id"), F.col("source")),
+        "dim_orders": _quarantined(s.order_headers.where(F.col("order_id").isNull()), "dim_orders",
+                     F.lit("null_order_id"), F.col("source_file")),
+        "dim_date": _quarantined(s.order_headers.where(F.col("order_date").isNull()), "dim_date",
+                     F.lit("null_order_date"), F.col("source_file")),
+        # Fact lines carry their reason as a column; the record holds the other columns.
+        "fact_sales": fact_quarantine.select(
+            F.lit("fact_sales").alias("table_name"), "reason", F.lit(None).cast("string").alias("source_file"),
+            F.to_json(F.struct(*[F.col(c) for c in fact_quarantine.columns if c != "reason"])).alias("record")),
+    }
+
+
+def merge_table(w: Warehouse, name: str, root: str | None = None) -> DataFrame:
+    """Merge one table built from staging into the published one below ``root``.
+
+    Matched keys take the built row, unmatched rows stay; dates already there
+    stay as they are. The merged rows and those set aside, each with its
+    reason, are written as a new version that one marker file makes current.
+    Without ``root`` the table starts empty in a folder of its own.
+    """
+    spark, folder = w.spark, f"{root or run_folder(w.spark, 'warehouse')}/{name}"
+    built, keys = getattr(w, name), list(WAREHOUSE_TABLES[name].key)
+    current = read_published(spark, folder, "rows") if current_version(spark, folder) else _empty_like(spark, built)
+    merged = insert_if_absent(current, built, keys) if name == "dim_date" else upsert(current, built, keys, check=False)
+    version = f"v-{uuid.uuid4().hex}"
+    merged.write.parquet(f"{folder}/{version}/rows")
+    set_aside_by_table(w, w.fact_quarantine)[name].write.parquet(f"{folder}/{version}/set_aside")
+    publish(spark, folder, version)
+    return read_published(spark, folder, "rows")
+
+
+def load_dim_customers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Upsert each customer's winning version into ``dim_customers``."""
+    return merge_table(Warehouse.of(spark, data_dir), "dim_customers", root)
 
 
-def load_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert each product's highest-priced version into an empty ``dim_products``."""
-    built = Warehouse.of(spark, data_dir).dim_products
-    return upsert(_empty_like(spark, built), built, ["product_id"], check=False)
+def load_dim_products(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Upsert each product's highest-priced version into ``dim_products``."""
+    return merge_table(Warehouse.of(spark, data_dir), "dim_products", root)
 
 
-def load_dim_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert each order's latest header version into an empty ``dim_orders``."""
-    built = Warehouse.of(spark, data_dir).dim_orders
-    return upsert(_empty_like(spark, built), built, ["order_id"], check=False)
+def load_dim_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Upsert each order's latest header version into ``dim_orders``."""
+    return merge_table(Warehouse.of(spark, data_dir), "dim_orders", root)
 
 
-def load_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert every unseen staged order date into an empty ``dim_date``."""
-    built = Warehouse.of(spark, data_dir).dim_date
-    return insert_if_absent(_empty_like(spark, built), built, ["date_id"])
+def load_dim_date(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Insert every unseen staged order date into ``dim_date``."""
+    return merge_table(Warehouse.of(spark, data_dir), "dim_date", root)
 
 
-def load_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One sales fact per staged line with a staged header, unknown keys set aside."""
-    return Warehouse.of(spark, data_dir).fact_sales
+def load_fact_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Upsert one sales fact per staged line with a staged header, unknown keys set aside."""
+    return merge_table(Warehouse.of(spark, data_dir), "fact_sales", root)
 
 
 def preview_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -142,19 +186,18 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_sql(spark: SparkSession, data_dir: str, query: str | None = None) -> DataFrame:
     """Run ad hoc SQL over the staging and warehouse tables registered by name.
 
-    Without a query, answers the daily revenue per product name as SQL.
+    Without a query, answers how many customers of each country order and when one last did.
     """
     Warehouse.of(spark, data_dir).register_views()
-    return spark.sql(query or DAILY_PRODUCT_REVENUE_SQL)
+    return spark.sql(query or LAST_ORDER_PER_COUNTRY_SQL)
 
 
-# Ad hoc SQL example: the daily revenue report written against the views.
-DAILY_PRODUCT_REVENUE_SQL = """
-SELECT d.date_id AS date, p.product_name AS title, SUM(f.quantity * f.unit_price) AS revenue
-FROM fact_sales f
-JOIN dim_products p ON f.product_id = p.product_id
-JOIN dim_date d ON f.date_id = d.date_id
-GROUP BY d.date_id, p.product_name
+# What an ad hoc question without its own SQL answers: how far each country's customers have gone quiet.
+LAST_ORDER_PER_COUNTRY_SQL = """
+SELECT upper(trim(c.country)) AS country, count(DISTINCT o.customer_id) AS ordering_customers,
+       max(o.order_date) AS last_order
+FROM dim_orders o LEFT JOIN dim_customers c ON c.customer_id = o.customer_id
+GROUP BY upper(trim(c.country))
 """
 
 
