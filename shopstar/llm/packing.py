@@ -36,17 +36,15 @@ def _queue_tokens(path: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]]
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, sent = worker_encoder(path, end_id), TaskContext.get().partitionId(), {}
         for batch in batches:
-            for i in range(0, batch.num_rows, 1000):
-                rows = batch.slice(i, 1000)
-                ids = list(encoder.encode(rows["text"].to_pylist()))
-                counts, before = [len(x) // 4 for x in ids], []
-                for source, n in zip(rows["source"].to_pylist(), counts):
-                    before.append(sent.get(source, 0))
-                    sent[source] = before[-1] + n
-                yield pa.record_batch({
-                    "doc_id": rows["doc_id"], "source": rows["source"], "ids": pa.array(ids, pa.binary()),
-                    "n_tokens": pa.array(counts, pa.int64()), "part": pa.array([part] * len(ids), pa.int32()),
-                    "before": pa.array(before, pa.int64())})
+            ids = encoder.encode(batch["text"])
+            counts, before = [len(x) // 4 for x in ids], []
+            for source, n in zip(batch["source"].to_pylist(), counts):
+                before.append(sent.get(source, 0))
+                sent[source] = before[-1] + n
+            yield pa.record_batch({
+                "doc_id": batch["doc_id"], "source": batch["source"], "ids": pa.array(ids, pa.binary()),
+                "n_tokens": pa.array(counts, pa.int64()), "part": pa.array([part] * len(ids), pa.int32()),
+                "before": pa.array(before, pa.int64())})
     return run
 
 

@@ -131,15 +131,13 @@ def _build(path: str, end_id: int, shard_tokens: int) -> Callable[[Iterator[pa.R
                 "wavelet": pa.array([wavelet], pa.binary())})
 
         for batch in batches:
-            for i in range(0, batch.num_rows, 200):
-                rows = batch.slice(i, 200)
-                for doc, tokens in zip(rows["doc_id"].to_pylist(), encoder.encode(rows["text"].to_pylist())):
-                    docs.append(doc)
-                    ids.append(tokens)
-                    held += len(tokens) // 4
-                    if held >= shard_tokens:
-                        yield close()
-                        docs, ids, held, shard = [], [], 0, shard + 1
+            for doc, tokens in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+                docs.append(doc)
+                ids.append(tokens)
+                held += len(tokens) // 4
+                if held >= shard_tokens:
+                    yield close()
+                    docs, ids, held, shard = [], [], 0, shard + 1
         if ids:
             yield close()
     return run

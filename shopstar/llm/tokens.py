@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, filterfalse
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 ID_TYPE = "<u4"
-# A word that may start in capitals or end in one punctuation mark.
-FORM = re.compile(rb"(.*[A-Za-z0-9])([.,;:!?]?)", re.DOTALL)
+# A word that may end in one punctuation mark.
+FORM = re.compile(rb"(.*[a-z0-9])([.,;:!?]?)", re.DOTALL)
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -32,55 +32,76 @@ class WordEncoder:
     tokenizer that keeps white space encodes whole texts.
     """
 
-    def __init__(self, path: str, end_id: int = END_ID, remembered: int = 1_000_000, texts_at_once: int = 200):
+    def __init__(self, path: str, end_id: int = END_ID, remembered: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.end = np.array([end_id], ID_TYPE).tobytes()
+        # Words in use since the last change of generations, and those of the generation before.
         self.known: dict[bytes, bytes] = {}
-        self.remembered, self.texts_at_once = remembered, texts_at_once
+        self.older: dict[bytes, bytes] = {}
+        self.remembered = remembered
         spaced, a, b, upper, stop, stopped = self._ids([" a\n\tb ", "a", "b", "A", ".", "a."])
         self.by_word = spaced == a + b
         self.by_form = self.by_word and upper == a and stopped == a + stop
         # After the forms are split off, a word in small letters has nothing left to normalise.
-        self.by_merges = self.by_form and [t.id for t in self.tokenizer.model.tokenize("a")] == np.frombuffer(a, ID_TYPE).tolist()
+        self.by_merges = self.by_form and self._merged(b"a") == a
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         # Texts are encoded without character offsets, which are not needed here.
         return [np.array(e.ids, ID_TYPE).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _merged(self, word: bytes) -> bytes:
+        """The ids of a word that is looked up in the merge table directly."""
+        return b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(word.decode())])
+
+    def _recall(self, word: bytes) -> bytes | None:
+        if (ids := self.known.get(word)) is None and (ids := self.older.get(word)) is not None:
+            self.known[word] = ids
+        return ids
+
+    def _learn(self, words: list[bytes]) -> None:
         """Remember the ids of new words, by way of their plain forms."""
-        forms = {}
-        for word in words if self.by_form else ():
+        forms, others = [], []
+        for word in words:
             # Marks such as <|endoftext|> are read by exact spelling.
-            if b"<" not in word and (match := FORM.fullmatch(word)):
-                forms[word] = match[1].lower(), match[2]
-        plain = words.difference(forms).union(*forms.values()).difference(self.known)
-        # Words of plain letters are looked up in the merge table directly.
-        letters = {w for w in plain if w.isalpha() and w.islower()} if self.by_merges else set()
-        for word in letters:
-            self.known[word] = np.array([t.id for t in self.tokenizer.model.tokenize(word.decode())], ID_TYPE).tobytes()
-        others = plain - letters
-        self.known.update(zip(others, self._ids([w.decode() for w in others])))
-        for word, (core, stop) in forms.items():
+            if self.by_form and b"<" not in word and (match := FORM.fullmatch(word)) and match[2]:
+                forms.append((word, match[1], match[2]))
+            else:
+                others.append(word)
+        parts = {part for _, *both in forms for part in both}
+        unread = []
+        for word in parts.union(others):
+            if self._recall(word) is None:
+                if self.by_merges and word.isalpha() and word.islower():
+                    self.known[word] = self._merged(word)
+                else:
+                    unread.append(word)
+        self.known.update(zip(unread, self._ids([w.decode() for w in unread])))
+        for word, core, stop in forms:
             self.known[word] = self.known[core] + self.known[stop]
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text; a null text has only the end id."""
-        texts = list(texts)
-        for i in range(0, len(texts), self.texts_at_once):
-            some = [t or "" for t in texts[i:i + self.texts_at_once]]
-            if not self.by_word:
-                yield from (ids + self.end for ids in self._ids(some))
-                continue
-            # Bytes split, and change case, at exactly the ASCII characters.
-            split = [t.encode().split() for t in some]
-            if new := set(filterfalse(self.known.__contains__, chain.from_iterable(split))):
-                self._learn(new)
-            for words in split:
-                yield b"".join(map(self.known.__getitem__, words)) + self.end
-            if len(self.known) > self.remembered:
-                self.known.clear()
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        if not self.by_word:
+            return [ids + self.end for ids in self._ids(texts.to_pylist())]
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten()
+        if self.by_form:
+            lower = pc.ascii_lower(words)
+            marks = pc.match_substring(words, "<")
+            words = pc.if_else(marks, words, lower) if pc.any(marks).as_py() else lower
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.cast(pa.large_binary()).to_pylist()
+        if new := [w for w in distinct if self._recall(w) is None]:
+            self._learn(new)
+        ids = pa.array([self.known[w] for w in distinct], pa.large_binary()).take(coded.indices)
+        # The ids of all words lie one after another; a text's are those between its first word and the next text's.
+        ends = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1)[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
+        flat = memoryview(ids.buffers()[2] or b"")
+        if len(self.known) > self.remembered:
+            self.known, self.older = {}, self.known
+        return [b"".join((flat[a:b], self.end)) for a, b in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=1)

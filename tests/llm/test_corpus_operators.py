@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -87,7 +88,7 @@ def test_word_encoder_gives_the_tokenizers_ids():
     texts = [t for _, t, *_ in made_up_texts()] + ["<|STARTOFTEXT|> a\x1cb \x85 ﬁ e ́x", "Don't stop. DON'T STOP!?"]
     whole = Tokenizer.from_file(tokenizer_path())
     want = [np.array(whole.encode(t or "", add_special_tokens=False).ids + [2], "<u4").tobytes() for t in texts]
-    assert list(WordEncoder(tokenizer_path()).encode(texts)) == want
+    assert WordEncoder(tokenizer_path(), remembered=20).encode(pa.array(texts)) == want
 
 
 @pytest.mark.parametrize("targets", [None, {"a": 0.2, "b": 0.7}])
@@ -98,7 +99,7 @@ def test_packing_places_every_token_once_and_holds_the_targets(docs, targets):
         assert p.start == len(ids[p.doc_id]) // 4 and p.length == len(p.ids) // 4 > 0
         ids[p.doc_id] += p.ids
     rows = made_up_texts()
-    assert ids == {d: x for (d, *_), x in zip(rows, encoder.encode(t for _, t, *_ in rows))}
+    assert ids == {d: x for (d, *_), x in zip(rows, encoder.encode(pa.array([t for _, t, *_ in rows])))}
     at = 0
     for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
         assert p.sequence_id * 512 + p.offset == at and p.offset + p.length <= 512
@@ -130,7 +131,7 @@ def test_token_index_reads_back_in_order_of_ids(spark, docs):
     token_index.write_token_index(docs, tokenizer_path(), folder, shard_tokens=5000)
     got = {r.doc_id: (r.start, r.n_tokens, bytes(r.ids)) for r in token_index.read_documents(spark, folder).collect()}
     at, want = 0, {}
-    for (doc, *_), ids in zip(made_up_texts(), WordEncoder(tokenizer_path()).encode(t for _, t, *_ in made_up_texts())):
+    for (doc, *_), ids in zip(made_up_texts(), WordEncoder(tokenizer_path()).encode(pa.array([t for _, t, *_ in made_up_texts()]))):
         want[doc] = (at, len(ids) // 4, ids)
         at += len(ids) // 4
     assert got == want
