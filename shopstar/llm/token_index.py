@@ -51,7 +51,8 @@ class WaveletMatrix:
             ones = np.bitwise_count(plane.view("<u8")).reshape(-1, BLOCK // 8).sum(1, dtype="<u4")
             ranks.append(np.concatenate([[0], np.cumsum(ones)]).astype("<u4"))
             planes.append(plane)
-            tokens = np.concatenate([tokens[~one], tokens[one]])
+            # Taking positions is faster than masking where bits are mixed.
+            tokens = tokens.take(np.concatenate([np.flatnonzero(~one), np.flatnonzero(one)]))
             zeros.append(n - int(ranks[-1][-1]))
         head = np.array([n, bits, width, len(ranks[0]), *zeros], "<u4")
         return b"".join(x.tobytes() for x in (head, *ranks, *planes))
@@ -111,8 +112,8 @@ class WaveletMatrix:
         for level in reversed(range(self.bits)):
             one = np.unpackbits(self.planes[level], count=self.n, bitorder="little").astype(bool)
             above = np.empty_like(order)
-            above[~one] = order[:self.zeros[level]]
-            above[one] = order[self.zeros[level]:] | order.dtype.type(1 << (self.bits - 1 - level))
+            above[np.flatnonzero(~one)] = order[:self.zeros[level]]
+            above[np.flatnonzero(one)] = order[self.zeros[level]:] | order.dtype.type(1 << (self.bits - 1 - level))
             order = above
         return order
 

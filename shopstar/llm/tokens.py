@@ -10,12 +10,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 ID_TYPE = "<u4"
-# A word that may end in one punctuation mark.
-FORM = re.compile(rb"(.*[a-z0-9])([.,;:!?]?)", re.DOTALL)
+# Small letters of ASCII and Latin-1 in UTF-8, words of them, and words that may end in punctuation.
+LETTER = rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])"
+LETTERS = re.compile(LETTER + rb"+")
+FORM = re.compile(rb"(.*(?:[0-9]|" + LETTER + rb"))([!-/:-@\[-`{-~]*)", re.DOTALL)
+# How byte-level merge tables spell the letters beyond ASCII.
+SPELLING = {ord(c): ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(c)[0][0]
+            for c in map(chr, range(0xDF, 0x100)) if c.isalpha()}
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -40,11 +46,11 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
         self.remembered = remembered
-        spaced, a, b, upper, stop, stopped = self._ids([" a\n\tb ", "a", "b", "A", ".", "a."])
+        spaced, a, b, upper, stop, stopped, accented = self._ids([" a\n\tb ", "a", "b", "A", ".*", "a.*", "é"])
         self.by_word = spaced == a + b
         self.by_form = self.by_word and upper == a and stopped == a + stop
         # After the forms are split off, a word in small letters has nothing left to normalise.
-        self.by_merges = self.by_form and self._merged(b"a") == a
+        self.by_merges = self.by_form and self._merged(b"a") == a and self._merged("é".encode()) == accented
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         # Texts are encoded without character offsets, which are not needed here.
@@ -52,7 +58,7 @@ class WordEncoder:
 
     def _merged(self, word: bytes) -> bytes:
         """The ids of a word that is looked up in the merge table directly."""
-        return b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(word.decode())])
+        return b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(word.decode().translate(SPELLING))])
 
     def _recall(self, word: bytes) -> bytes | None:
         if (ids := self.known.get(word)) is None and (ids := self.older.get(word)) is not None:
@@ -72,7 +78,7 @@ class WordEncoder:
         unread = []
         for word in parts.union(others):
             if self._recall(word) is None:
-                if self.by_merges and word.isalpha() and word.islower():
+                if self.by_merges and LETTERS.fullmatch(word):
                     self.known[word] = self._merged(word)
                 else:
                     unread.append(word)
