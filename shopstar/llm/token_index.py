@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -13,11 +14,11 @@ from shopstar.llm.common import documents
 from shopstar.llm.tokens import END_ID, ID_TYPE, tokenizer_path, worker_encoder
 from shopstar.session import run_folder
 
-# A shard closes once it holds this many tokens: 4 MB of bit-planes at 16 bits.
-SHARD_TOKENS = 1 << 21
+# A shard closes once it holds this many tokens: 256 KB of bit-planes at 16 bits.
+SHARD_TOKENS = 1 << 17
 BLOCK = 64  # bytes of a plane between two entries of its rank directory
 
-SHARDS = ("part int, shard int, n_tokens bigint, doc_ids array<bigint>, doc_tokens array<bigint>, "
+SHARDS = ("part int, shard int, before bigint, n_tokens bigint, doc_ids array<bigint>, doc_tokens array<bigint>, "
           "wavelet binary")
 
 
@@ -45,15 +46,18 @@ class WaveletMatrix:
         width = -(-n // (8 * BLOCK)) * BLOCK
         zeros, ranks, planes = [], [], []
         for level in reversed(range(bits)):
-            one = (tokens >> level & 1).astype(bool)
+            one = tokens & tokens.dtype.type(1 << level) != 0
             plane = np.zeros(width, np.uint8)
             plane[:-(-n // 8)] = np.packbits(one, bitorder="little")
             ones = np.bitwise_count(plane.view("<u8")).reshape(-1, BLOCK // 8).sum(1, dtype="<u4")
             ranks.append(np.concatenate([[0], np.cumsum(ones)]).astype("<u4"))
             planes.append(plane)
-            # Taking positions is faster than masking where bits are mixed.
-            tokens = tokens.take(np.concatenate([np.flatnonzero(~one), np.flatnonzero(one)]))
             zeros.append(n - int(ranks[-1][-1]))
+            # Taking positions is faster than masking where bits are mixed; none needs clipping.
+            moved = np.empty_like(tokens)
+            tokens.take(np.flatnonzero(~one), out=moved[:zeros[-1]], mode="clip")
+            tokens.take(np.flatnonzero(one), out=moved[zeros[-1]:], mode="clip")
+            tokens = moved
         head = np.array([n, bits, width, len(ranks[0]), *zeros], "<u4")
         return b"".join(x.tobytes() for x in (head, *ranks, *planes))
 
@@ -121,12 +125,13 @@ class WaveletMatrix:
 def _build(path: str, end_id: int, shard_tokens: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, shard = worker_encoder(path, end_id), TaskContext.get().partitionId(), 0
-        docs, ids, held = [], [], 0
+        docs, ids, held, before = [], [], 0, 0
 
         def close() -> pa.RecordBatch:
             wavelet = WaveletMatrix.pack(np.frombuffer(b"".join(ids), ID_TYPE))
             return pa.record_batch({
                 "part": pa.array([part], pa.int32()), "shard": pa.array([shard], pa.int32()),
+                "before": pa.array([before], pa.int64()),
                 "n_tokens": pa.array([held], pa.int64()), "doc_ids": pa.array([docs], pa.list_(pa.int64())),
                 "doc_tokens": pa.array([[len(x) // 4 for x in ids]], pa.list_(pa.int64())),
                 "wavelet": pa.array([wavelet], pa.binary())})
@@ -138,7 +143,7 @@ def _build(path: str, end_id: int, shard_tokens: int) -> Callable[[Iterator[pa.R
                 held += len(tokens) // 4
                 if held >= shard_tokens:
                     yield close()
-                    docs, ids, held, shard = [], [], 0, shard + 1
+                    docs, ids, held, before, shard = [], [], 0, before + held, shard + 1
         if ids:
             yield close()
     return run
@@ -156,17 +161,17 @@ def write_token_index(docs: DataFrame, path: str, folder: str, end_id: int = END
         .mapInArrow(_build(path, end_id, shard_tokens), SHARDS).write.parquet(folder, compression="zstd")
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+def read_documents(spark: SparkSession, folder: str, checksums: bool = False) -> DataFrame:
     """Every document's ids from the index: ``doc_id, start, n_tokens, ids``.
 
-    ``start`` counts the ids of all documents before it.
+    ``start`` counts the ids of all documents before it. With ``checksums`` the
+    ids stay where they are decoded and ``ids_crc32`` stands in their place.
     """
     index = spark.read.schema(SHARDS).parquet(folder)
-    parts = index.groupBy("part").agg(F.sum("n_tokens").alias("n"))
-    parts = parts.select(F.col("part").alias("_part"), (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("_before"))
-    within = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("shard")) - F.col("n_tokens")
-    starts = index.select("part", "shard", "n_tokens").withColumn("_within", within).join(parts, F.col("part") == F.col("_part")) \
-        .select(F.col("part").alias("_part"), F.col("shard").alias("_shard"), (F.col("_before") + F.col("_within")).alias("first"))
+    # One row per task that wrote the index; shards know what lies before them in their part.
+    parts = index.groupBy(F.col("part").alias("_part")).agg(F.sum("n_tokens").alias("n")) \
+        .select("_part", (F.sum("n").over(Window.orderBy("_part")) - F.col("n")).alias("earlier"))
+    name, kind = ("ids_crc32", "bigint") if checksums else ("ids", "binary")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,14 +179,15 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
                 counts = np.array(batch["doc_tokens"][i].as_py(), np.int64)
                 ends = np.cumsum(counts)
                 ids = WaveletMatrix(batch["wavelet"][i].as_buffer()).decode().astype(ID_TYPE)
-                cut = [ids[a:b].tobytes() for a, b in zip((ends - counts).tolist(), ends.tolist())]
+                cut = [ids[a:b] for a, b in zip((ends - counts).tolist(), ends.tolist())]
+                last = pa.array(map(zlib.crc32, cut), pa.int64()) if checksums else pa.array([x.tobytes() for x in cut], pa.binary())
                 yield pa.record_batch({
                     "doc_id": batch["doc_ids"][i].values, "start": pa.array(batch["first"][i].as_py() + ends - counts),
-                    "n_tokens": pa.array(counts), "ids": pa.array(cut, pa.binary())})
+                    "n_tokens": pa.array(counts), name: last})
 
-    return index.join(F.broadcast(starts), (F.col("part") == F.col("_part")) & (F.col("shard") == F.col("_shard"))) \
-        .select("first", "doc_ids", "doc_tokens", "wavelet") \
-        .mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return index.join(F.broadcast(parts), F.col("part") == F.col("_part")) \
+        .select((F.col("earlier") + F.col("before")).alias("first"), "doc_ids", "doc_tokens", "wavelet") \
+        .mapInArrow(decode, f"doc_id bigint, start bigint, n_tokens bigint, {name} {kind}")
 
 
 def token_counts(spark: SparkSession, folder: str, token: int) -> DataFrame:
@@ -198,4 +204,4 @@ def indexed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the tokens of all documents and read back where each lies, with a checksum of its ids."""
     folder = run_folder(spark, "token-index")
     write_token_index(documents(spark, data_dir), tokenizer_path(), folder)
-    return read_documents(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_documents(spark, folder, checksums=True)

@@ -42,6 +42,7 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.end = np.array([end_id], ID_TYPE).tobytes()
+        self.coded = [i.to_bytes(4, "little") for i in range(max(self.tokenizer.get_vocab().values()) + 1)]
         # Words in use since the last change of generations, and those of the generation before.
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
@@ -58,12 +59,18 @@ class WordEncoder:
 
     def _merged(self, word: bytes) -> bytes:
         """The ids of a word that is looked up in the merge table directly."""
-        return b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(word.decode().translate(SPELLING))])
-
-    def _recall(self, word: bytes) -> bytes | None:
-        if (ids := self.known.get(word)) is None and (ids := self.older.get(word)) is not None:
-            self.known[word] = ids
-        return ids
+        spelled = word.decode() if word.isascii() else word.decode().translate(SPELLING)
+        return b"".join([self.coded[t.id] for t in self.tokenizer.model.tokenize(spelled)])
+
+    def _recall(self, words: list[bytes]) -> tuple[list[bytes | None], list[int]]:
+        """The remembered ids of words, and the positions of those not remembered."""
+        found, missing = list(map(self.known.get, words)), []
+        for i in [i for i, ids in enumerate(found) if ids is None]:
+            if (ids := self.older.get(words[i])) is None:
+                missing.append(i)
+            else:
+                self.known[words[i]] = found[i] = ids
+        return found, missing
 
     def _learn(self, words: list[bytes]) -> None:
         """Remember the ids of new words, by way of their plain forms."""
@@ -75,13 +82,12 @@ class WordEncoder:
             else:
                 others.append(word)
         parts = {part for _, *both in forms for part in both}
-        unread = []
-        for word in parts.union(others):
-            if self._recall(word) is None:
-                if self.by_merges and LETTERS.fullmatch(word):
-                    self.known[word] = self._merged(word)
-                else:
-                    unread.append(word)
+        plain, unread = list(parts.union(others)), []
+        for word in map(plain.__getitem__, self._recall(plain)[1]):
+            if self.by_merges and LETTERS.fullmatch(word):
+                self.known[word] = self._merged(word)
+            else:
+                unread.append(word)
         self.known.update(zip(unread, self._ids([w.decode() for w in unread])))
         for word, core, stop in forms:
             self.known[word] = self.known[core] + self.known[stop]
@@ -99,9 +105,12 @@ class WordEncoder:
             words = pc.if_else(marks, words, lower) if pc.any(marks).as_py() else lower
         coded = words.dictionary_encode()
         distinct = coded.dictionary.cast(pa.large_binary()).to_pylist()
-        if new := [w for w in distinct if self._recall(w) is None]:
-            self._learn(new)
-        ids = pa.array([self.known[w] for w in distinct], pa.large_binary()).take(coded.indices)
+        found, missing = self._recall(distinct)
+        if missing:
+            self._learn([distinct[i] for i in missing])
+            for i in missing:
+                found[i] = self.known[distinct[i]]
+        ids = pa.array(found, pa.large_binary()).take(coded.indices)
         # The ids of all words lie one after another; a text's are those between its first word and the next text's.
         ends = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1)[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
         flat = memoryview(ids.buffers()[2] or b"")

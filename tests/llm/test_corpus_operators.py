@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 import hashlib
 import math
 import random
@@ -135,6 +136,8 @@ def test_token_index_reads_back_in_order_of_ids(spark, docs):
         want[doc] = (at, len(ids) // 4, ids)
         at += len(ids) // 4
     assert got == want
+    sums = {r.doc_id: r.ids_crc32 for r in token_index.read_documents(spark, folder, checksums=True).collect()}
+    assert sums == {doc: zlib.crc32(ids) for doc, (_, _, ids) in want.items()}
     assert token_index.token_counts(spark, folder, 2).agg(F.sum("occurrences")).first()[0] == sum(
         int((np.frombuffer(ids, "<u4") == 2).sum()) for _, _, ids in want.values())
 
