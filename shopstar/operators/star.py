@@ -16,6 +16,8 @@ are set aside with a reason instead of failing the load.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, functions as F
 
 from shopstar.functions import date_key, date_parts, line_amount, overflows
@@ -101,17 +103,18 @@ def set_aside_rows(df: DataFrame, key: str, reason: str) -> DataFrame:
 
 
 def fact_candidates(order_lines: DataFrame, dim_orders: DataFrame, dim_products: DataFrame,
-                    dim_customers: DataFrame) -> DataFrame:
+                    dim_customers: DataFrame, product_columns: Sequence[str] = ()) -> DataFrame:
     """Lines with a staged header, their fact columns and a set-aside reason (or null).
 
     The customer check runs on the order dimension, one row per order, before
     the order joins the lines, so only the product check touches line volume.
     Both reference checks are outer joins against distinct dimension keys.
+    ``product_columns`` of the product dimension come along from its check.
     """
     customers = dim_customers.select("customer_id", F.lit(True).alias("_known_customer"))
     orders = dim_orders.select("order_id", "customer_id", date_key(F.col("order_date")).alias("date_id")) \
         .join(customers, "customer_id", "left")
-    products = dim_products.select("product_id", F.lit(True).alias("_known_product"))
+    products = dim_products.select("product_id", F.lit(True).alias("_known_product"), *product_columns)
     lines = order_lines.select("order_item_id", "order_id", "product_id", "quantity",
                                F.col("price").alias("unit_price"))
     joined = lines.join(orders, "order_id", "inner").join(products, "product_id", "left")
@@ -122,20 +125,21 @@ def fact_candidates(order_lines: DataFrame, dim_orders: DataFrame, dim_products:
     return joined.select(
         "order_item_id", "order_id", "customer_id", "product_id", "date_id", "quantity",
         "unit_price", F.when(~overflows(amount, TOTAL), amount.cast(TOTAL)).alias("total_amount"),
-        reason.alias("reason"))
+        reason.alias("reason"), *product_columns)
 
 
 def build_fact_sales(order_lines: DataFrame, dim_orders: DataFrame, dim_products: DataFrame,
-                     dim_customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+                     dim_customers: DataFrame, product_columns: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """The sales fact and its quarantine of set-aside lines.
 
     One fact per staged line whose order id has a staged header; customer and
     date come from the order's latest version, quantity and unit price from
     the line. Lines naming an unknown product or customer, or whose amount
     overflows decimal(12,2), go to the quarantine with their reason. Lines
-    delivered twice give two facts.
+    delivered twice give two facts. Facts also carry ``product_columns`` of
+    their product, null where they name none.
     """
-    cand = fact_candidates(order_lines, dim_orders, dim_products, dim_customers)
-    fact = cand.where(F.col("reason").isNull()).select(*FACT_COLUMNS)
+    cand = fact_candidates(order_lines, dim_orders, dim_products, dim_customers, product_columns)
+    fact = cand.where(F.col("reason").isNull()).select(*FACT_COLUMNS, *product_columns)
     quarantine = cand.where(F.col("reason").isNotNull())
     return fact, quarantine

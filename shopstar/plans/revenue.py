@@ -13,19 +13,17 @@ from shopstar.schema import TOTAL
 def revenue_report(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Daily revenue per product name, the twenty rows with the latest dates."""
     w = Warehouse.of(spark, data_dir)
-    return reports.revenue_report(w.fact_sales, w.dim_products, w.dim_date, n)
+    return reports.revenue_report(w.facts_with_product("product_name"), w.dim_date, n)
 
 
 def revenue_by_day_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue and fact count per product name, every group."""
     w = Warehouse.of(spark, data_dir)
-    return reports.revenue_by_day_product(w.fact_sales, w.dim_products, w.dim_date)
+    return reports.revenue_by_day_product(w.facts_with_product("product_name"), w.dim_date)
 
 
 def _facts_with_category(w: Warehouse) -> DataFrame:
-    products = w.dim_products.select("product_id", "product_name",
-                                     text_key(F.col("category")).alias("category"))
-    return w.fact_sales.join(products, "product_id", "left")
+    return w.facts_with_product("category").withColumn("category", text_key(F.col("category")))
 
 
 def revenue_by_month_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,16 +48,16 @@ def revenue_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` highest-revenue products of each category over all time.
 
-    The rank filter plans as a window group limit before the category
+    Lines are grouped by a struct, which makes Spark sum them before a shuffle
+    of its own instead of in the task that joined the product. The rank filter plans as a window group limit before the category
     shuffle, so each task sends at most ``k`` products per category.
     """
     w = Warehouse.of(spark, data_dir)
-    products = w.dim_products.select("product_id", "product_name",
-                                     text_key(F.col("category")).alias("category"))
-    per_product = (w.fact_sales.where(F.col("product_id").isNotNull())
-                   .groupBy("product_id").agg(F.sum("total_amount").alias("revenue"),
-                                              F.sum("quantity").cast("long").alias("units"))
-                   .join(products, "product_id", "inner"))
+    product = F.struct("product_id", "product_name", text_key(F.col("category")).alias("category"))
+    per_product = (w.facts_with_product("product_name", "category").where(F.col("product_id").isNotNull())
+                   .groupBy(product.alias("product")).agg(F.sum("total_amount").alias("revenue"),
+                                                          F.sum("quantity").cast("long").alias("units"))
+                   .select("product.*", "revenue", "units"))
     ranked = per_product.withColumn("rank", F.row_number().over(
         Window.partitionBy("category").orderBy(F.col("revenue").desc_nulls_last(), "product_id")))
     return ranked.where(F.col("rank") <= k).select(

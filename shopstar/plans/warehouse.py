@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shopstar.operators import star
+from shopstar.operators import reports, star
 from shopstar.operators.merge import insert_if_absent, upsert
 from shopstar.schema import WAREHOUSE_TABLES
 from shopstar.session import run_folder
@@ -76,6 +76,15 @@ class Warehouse:
     def fact_sales(self) -> DataFrame:
         return self._fact[0]
 
+    def facts_with_product(self, *columns: str) -> DataFrame:
+        """The sales fact with columns of its product dimension rows.
+
+        They come from the join that checks the product, so a product that many
+        lines name is joined once and Spark can split it.
+        """
+        return star.build_fact_sales(self.staging.order_lines, self.dim_orders, self.dim_products,
+                                     self.dim_customers, columns)[0]
+
     @property
     def fact_quarantine(self) -> DataFrame:
         return self._fact[1]
@@ -179,8 +188,8 @@ def preview_customers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact with its customer, product, order and date dimension rows."""
     w = Warehouse.of(spark, data_dir)
-    from shopstar.operators.reports import star_join as join_all
-    return join_all(w.fact_sales, w.dim_customers, w.dim_products, w.dim_orders, w.dim_date)
+    facts = w.facts_with_product("product_name", "category", "price")
+    return reports.star_join(facts, w.dim_customers, w.dim_orders, w.dim_date)
 
 
 def warehouse_sql(spark: SparkSession, data_dir: str, query: str | None = None) -> DataFrame:
