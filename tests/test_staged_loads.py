@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstar.functions import trailing_trim_to
 from shopstar.operators.merge import insert_if_absent
-from shopstar.plans import catalogue, warehouse
+from shopstar.plans import catalogue, loading, warehouse
 from shopstar.plans.warehouse import Warehouse
 from shopstar.session import run_folder
 from shopstar.sources.published import current_version, read_published
@@ -43,6 +43,24 @@ def test_feed_and_order_batches_reach_their_staging_tables(spark):
     assert store.read("staging_customers").count() > 0
 
 
+@pytest.mark.parametrize("multi_line,refused,staged", [
+    (True, 3, {("1", "Two\nlines", "home"), ("4", "Plain", "toys")}), (False, 4, {("4", "Plain", "toys")})])
+def test_a_bad_csv_file_is_refused_and_the_others_load(spark, tmp_path, multi_line, refused, staged):
+    # Landing files made up for the test: three are broken on purpose.
+    for name, text in {
+        "products_breaks.csv": 'product_id,name,category,price\n1,"Two\nlines",home,2.50\n',
+        "products_plain.csv": "name,PRICE,product_id,category\nPlain,3,4,toys\n",
+        "products_long_line.csv": "product_id,name,category,price\n2,Good,home,1\n3,Ragged,home,1,extra\n",
+        "products_twice.csv": "product_id,name,name,price\n5,a,b,1\n",
+        "products_unknown.csv": "product_id,name,colour\n6,a,red\n",
+    }.items():
+        (tmp_path / name).write_text(text)
+    store = StagingStore(spark, run_folder(spark, "refusals"))
+    result = loading.load_csv_table(store, "staging_products", str(tmp_path), multi_line)
+    assert (result.files_read, result.files_rejected, result.rows_appended) == (5, refused, len(staged))
+    assert {(r.product_id, r.name, r.category) for r in store.read("staging_products").collect()} == staged
+
+
 def test_only_surplus_trailing_spaces_are_cut(spark):
     rows = spark.createDataFrame([("abcdef",), ("abc   ",), ("ab",), (None,)], "t string")
     assert [r[0] for r in rows.select(trailing_trim_to(F.col("t"), 4)).collect()] == ["abcdef", "abc ", "ab", None]
