@@ -153,39 +153,29 @@ def load_volume_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, nulls, distinct values, text lengths and value range of every staged column.
+def column_profile(df: DataFrame, name: str) -> DataFrame:
+    """Rows, nulls, distinct values, text lengths and value range of one column.
 
-    One aggregate per table computes all columns at once; the distinct counts
-    are exact.
+    All come from the counts of its distinct values, so the scan reads no other
+    column and frequent values are summed before the shuffle.
     """
+    value = F.col("value")
+    length = F.length(value) if isinstance(df.schema[name].dataType, T.StringType) else F.lit(None).cast("int")
+    counts = df.select(F.col(name).alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    return counts.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum(F.when(value.isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+        F.count(value).alias("distinct_count"), F.min(length).alias("min_length"), F.max(length).alias("max_length"),
+        F.min(value).cast("string").alias("min_value"), F.max(value).cast("string").alias("max_value"))
+
+
+def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact profile of every staged column."""
     s = Warehouse.of(spark, data_dir).staging
-    parts = []
-    for name in ("customer_rows", "product_rows", "order_headers", "order_lines", "feed_files"):
-        df = s.table(name)
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for f in df.schema.fields:
-            c = F.col(f.name)
-            is_text = isinstance(f.dataType, T.StringType)
-            aggs += [F.count(F.when(c.isNull(), 1)).alias(f"{f.name}__nulls"),
-                     F.countDistinct(c).alias(f"{f.name}__distinct"),
-                     (F.min(F.length(c)) if is_text else F.lit(None).cast("int")).alias(f"{f.name}__minlen"),
-                     (F.max(F.length(c)) if is_text else F.lit(None).cast("int")).alias(f"{f.name}__maxlen"),
-                     F.min(c).cast("string").alias(f"{f.name}__min"),
-                     F.max(c).cast("string").alias(f"{f.name}__max")]
-        wide = df.agg(*aggs)
-        rows = [F.struct(F.lit(f.name).alias("column_name"),
-                         F.col(f"{f.name}__nulls").alias("null_count"),
-                         F.col(f"{f.name}__distinct").alias("distinct_count"),
-                         F.col(f"{f.name}__minlen").cast("int").alias("min_length"),
-                         F.col(f"{f.name}__maxlen").cast("int").alias("max_length"),
-                         F.col(f"{f.name}__min").alias("min_value"),
-                         F.col(f"{f.name}__max").alias("max_value")) for f in df.schema.fields]
-        long = wide.select(F.col("_rows").alias("row_count"), F.explode(F.array(*rows)).alias("c"))
-        parts.append(long.select(F.lit(name).alias("table_name"), "c.column_name", "row_count",
-                                 "c.null_count", "c.distinct_count", "c.min_length", "c.max_length",
-                                 "c.min_value", "c.max_value"))
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, [
+        column_profile(s.table(name), column).select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "*")
+        for name in ("customer_rows", "product_rows", "order_headers", "order_lines", "feed_files")
+        for column in s.table(name).columns])
 
 
 def refresh_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
