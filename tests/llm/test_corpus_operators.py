@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import zlib
 import hashlib
 import math
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
