@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from shopstar.llm.common import documents
-from shopstar.llm.tokens import END_ID, ID_TYPE, tokenizer_path, worker_encoder
+from shopstar.llm.tokens import END_ID, encode_batches, tokenizer_path
 from shopstar.session import stored
 
 SEQUENCE = 4096
@@ -34,9 +34,8 @@ PIECES = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequen
 def _queue_tokens(path: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Encode documents and number the tokens of each source within the task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, sent = worker_encoder(path, end_id), TaskContext.get().partitionId(), {}
-        for batch in batches:
-            ids = encoder.encode(batch["text"])
+        part, sent = TaskContext.get().partitionId(), {}
+        for batch, ids in encode_batches(batches, path, end_id):
             counts, before = [len(x) // 4 for x in ids], []
             for source, n in zip(batch["source"].to_pylist(), counts):
                 before.append(sent.get(source, 0))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from shopstar.llm.common import documents
 from shopstar.session import stored
@@ -25,6 +26,7 @@ FEATURES = {
 # Distance from the quartiles, in spreads, beyond which a document is an outlier.
 FENCE = 3.0
 SKETCH_K = 800
+PRIOR_ROWS = 200
 
 
 def _repeated_words(words: list[bytes]) -> int:
@@ -55,13 +57,15 @@ def measures(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([text_measures(t) for t in texts], columns=MEASURES)
 
 
-def thresholds(measured: DataFrame, least_rows: int = 200) -> DataFrame:
+def thresholds(measured: DataFrame) -> DataFrame:
     """The accepted range of each feature per language and source.
 
     One quantile sketch per feature summarises the documents of a language and
-    source. Groups of fewer than ``least_rows`` documents use their language's
-    sketch, merged from its sources', and languages that small use the sketch
-    merged from all. Returns ``lang, source`` and ``<feature>_low, _high``.
+    source; merged, the sketches describe the language and the whole corpus. A
+    group's quartiles count by its documents against ``PRIOR_ROWS`` documents
+    like its language's, and those of a language likewise against the whole, so
+    ranges move little by little as a source grows. Returns ``lang, source``
+    and ``<feature>_low, _high``.
     """
     named = {name: F.expr(rule).alias(name) for name, (rule, _) in FEATURES.items()}
     own = stored(measured.where("n_words > 0").select("lang", "source", *named.values()).groupBy("lang", "source").agg(
@@ -71,35 +75,43 @@ def thresholds(measured: DataFrame, least_rows: int = 200) -> DataFrame:
     everything = own.agg(*merged)
     levels = own.alias("own").join(language.alias("language"), F.col("own.lang").eqNullSafe(F.col("language.lang"))) \
         .join(F.broadcast(everything.alias("everything")))
+
+    def quantile(name: str, q: float) -> Column:
+        value = F.kll_sketch_get_quantile_double(F.col(f"everything.{name}"), F.lit(q))
+        for level in ("language", "own"):
+            n = F.col(f"{level}.n")
+            value = (n * F.kll_sketch_get_quantile_double(F.col(f"{level}.{name}"), F.lit(q)) + PRIOR_ROWS * value) / (n + PRIOR_ROWS)
+        return value
+
     bounds = []
     for name, (_, least) in FEATURES.items():
-        sketch = F.when(F.col("own.n") >= least_rows, F.col(f"own.{name}")) \
-            .when(F.col("language.n") >= least_rows, F.col(f"language.{name}")).otherwise(F.col(f"everything.{name}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = quantile(name, 0.25), quantile(name, 0.75)
         reach = FENCE * F.greatest(high - low, F.lit(least))
         bounds += [(low - reach).alias(f"{name}_low"), (high + reach).alias(f"{name}_high")]
     return stored(levels.select("own.lang", "own.source", *bounds), "thresholds")
 
 
-def judge(docs: DataFrame) -> DataFrame:
-    """Add each document's measures, ``base_failed`` and ``kept``.
+def judge(docs: DataFrame, carried: Sequence[str] | None = None) -> DataFrame:
+    """Each document's measures, ``base_failed`` and ``kept``, with its ``carried`` columns, by default all.
 
     ``base_failed`` marks texts under 50 words or with more than half of their
     words in repeated three-word windows. The others are kept if every feature
     lies within the range of their language and source. Null texts have no
-    words and fail; null languages and sources are groups of their own. The
-    added columns replace columns of the same names.
+    words and fail; null languages and sources are groups of their own.
+    Repeated rows count and are judged each, and an empty table gives no rows.
+    The added columns replace columns of the same names.
     """
     added = [*MEASURES, "base_failed", "kept"]
-    own = [c for c in docs.columns if c not in added]
-    measured = docs.select(*own, measures("text").alias("_m")).select(*own, "_m.*")
-    limits = thresholds(measured)
+    own = [c for c in carried or docs.columns if c not in added]
+    groups = [F.col("lang").alias("_lang_of"), F.col("source").alias("_source_of")]
+    measured = stored(docs.select(*own, *groups, measures("text").alias("_m")).select(*own, "_lang_of", "_source_of", "_m.*"), "measures")
+    limits = thresholds(measured.select(F.col("_lang_of").alias("lang"), F.col("_source_of").alias("source"), *MEASURES))
     limits = limits.withColumnsRenamed({"lang": "_lang", "source": "_source"})
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     usual = F.lit(True)
     for name, (rule, _) in FEATURES.items():
         usual &= F.expr(rule.replace(" / ", " / nullif(") + ", 0)").between(F.col(f"{name}_low"), F.col(f"{name}_high"))
-    return measured.join(limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left") \
+    return measured.join(limits, F.col("_lang_of").eqNullSafe(F.col("_lang")) & F.col("_source_of").eqNullSafe(F.col("_source")), "left") \
         .select(*own, *MEASURES, failed.alias("base_failed"), F.coalesce(~failed & usual, F.lit(False)).alias("kept"))
 
 
@@ -110,5 +122,4 @@ def keep_good(docs: DataFrame) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
-    return judge(documents(spark, data_dir)).select(
-        "doc_id", *MEASURES, "base_failed", "kept")
+    return judge(documents(spark, data_dir), ["doc_id"])

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from xxhash import xxh64_intdigest
 
-from shopstar.llm.common import documents, shuffle_tasks
+from shopstar.llm.common import documents, shuffle_tasks, text_or_empty
 from shopstar.operators.graph import connected_components
 from shopstar.session import stored
 
@@ -164,7 +164,8 @@ def near_groups(docs: DataFrame) -> DataFrame:
 
     Documents are linked when their fingerprints differ in at most four bits,
     and groups follow links over any number of steps. Null and empty texts
-    share fingerprint zero and are linked like any other. Returns
+    share fingerprint zero and are linked like any other; repeated rows get a
+    row each and an empty table gives none. Returns
     ``doc_id, fingerprint, component_id``; other columns are ignored.
     """
     printed = stored(docs.select("doc_id", fingerprints("text").alias("print")), "fingerprints")
@@ -178,12 +179,22 @@ def near_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each group, the one with the smallest id, columns unchanged.
+    """One document of each group, columns unchanged.
 
-    Of rows that repeat the smallest id, one stays.
+    The row with the smallest id stays, of equal ids the one with the smallest
+    digest of its text, and a row without an id only where all lack one.
+    Documents that merely share an id, or have none, are not copies of each
+    other. Of rows that repeat both id and text one stays.
     """
-    kept = near_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").dropDuplicates(["doc_id"])
+    digest = F.sha2(text_or_empty(), 256)
+    printed = stored(docs.select("doc_id", digest.alias("digest"), fingerprints("text").alias("print")), "fingerprints")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
+    first = printed.groupBy("print").agg(F.min(row).alias("row"))
+    kept = first.join(link_fingerprints(first.select("print")), F.col("print") == F.col("id")) \
+        .groupBy("component").agg(F.min("row").alias("row")).select(F.col("row.doc_id").alias("_id"), F.col("row.digest").alias("_kept_digest"))
+    marked = docs.withColumn("_digest", digest)
+    chosen = marked.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_kept_digest")), "left_semi")
+    return chosen.dropDuplicates(["doc_id", "_digest"]).select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from shopstar.llm.common import documents
-from shopstar.llm.tokens import END_ID, ID_TYPE, tokenizer_path, worker_encoder
+from shopstar.llm.tokens import END_ID, ID_TYPE, encode_batches, tokenizer_path
 from shopstar.session import run_folder
 
 # A shard closes once it holds this many tokens: 256 KB of bit-planes at 16 bits.
@@ -124,7 +124,7 @@ class WaveletMatrix:
 
 def _build(path: str, end_id: int, shard_tokens: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, shard = worker_encoder(path, end_id), TaskContext.get().partitionId(), 0
+        part, shard = TaskContext.get().partitionId(), 0
         docs, ids, held, before = [], [], 0, 0
 
         def close() -> pa.RecordBatch:
@@ -136,8 +136,8 @@ def _build(path: str, end_id: int, shard_tokens: int) -> Callable[[Iterator[pa.R
                 "doc_tokens": pa.array([[len(x) // 4 for x in ids]], pa.list_(pa.int64())),
                 "wavelet": pa.array([wavelet], pa.binary())})
 
-        for batch in batches:
-            for doc, tokens in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+        for batch, encoded in encode_batches(batches, path, end_id):
+            for doc, tokens in zip(batch["doc_id"].to_pylist(), encoded):
                 docs.append(doc)
                 ids.append(tokens)
                 held += len(tokens) // 4

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -38,7 +39,7 @@ class WordEncoder:
     tokenizer that keeps white space encodes whole texts.
     """
 
-    def __init__(self, path: str, end_id: int = END_ID, remembered: int = 600_000):
+    def __init__(self, path: str, end_id: int = END_ID, remembered: int = 300_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.end = np.array([end_id], ID_TYPE).tobytes()
@@ -123,3 +124,18 @@ class WordEncoder:
 def worker_encoder(path: str, end_id: int) -> WordEncoder:
     """The encoder that a worker process keeps from one task to the next."""
     return WordEncoder(path, end_id)
+
+
+def encode_batches(batches: Iterator[pa.RecordBatch], path: str, end_id: int, rows: int = 1000) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Small slices of the batches, each with the ids of its texts.
+
+    The worker process forgets the words when the task ends, so that they take
+    no memory from whatever runs in it next.
+    """
+    encoder = worker_encoder(path, end_id)
+    try:
+        for part in (batch.slice(i, rows) for batch in batches for i in range(0, batch.num_rows, rows)):
+            yield part, encoder.encode(part["text"])
+    finally:
+        encoder.known, encoder.older = {}, {}
+        pa.default_memory_pool().release_unused()

@@ -68,6 +68,14 @@ def test_simhash_groups_match_all_pairs(docs):
     assert got == {d: (f"{p:016x}", group[d]) for d, p in prints.items()}
 
 
+def test_documents_without_an_id_of_their_own_are_not_lost_as_near_copies(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices([f"v{i}" for i in range(400)], k=120)) for _ in range(5)]
+    rows = list(zip([None, None, None, 9, 9], texts)) + [(None, texts[0]), (20, texts[3] + "  "), (8, texts[4])]
+    got = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(got, key=str) == sorted([(None, t) for t in texts[:3]] + [(9, texts[3]), (8, texts[4])], key=str)
+
+
 def test_near_fingerprints_are_linked_in_dense_and_sparse_buckets(spark):
     rng = random.Random(3)
     centres = [rng.getrandbits(64) for _ in range(40)]
@@ -256,3 +264,16 @@ def test_model_scores_match_the_formula(docs):
     lambda d: lm_scoring.score_documents(d.withColumn("trained", F.lit(True)))])
 def test_empty_tables_give_empty_results(spark, operate):
     assert operate(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_thresholds_move_little_as_a_source_grows(spark):
+    rng = random.Random(6)
+    measured = [("en", source, 100, round(100 * rng.gauss(mean, 0.8)), rng.randrange(3), 0, 0)
+                for source, mean, n in (("a", 5, 400), ("b", 9, 260)) for _ in range(n)]
+    columns = "lang string, source string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+
+    def highest(n: int) -> float:
+        limits = quality.thresholds(spark.createDataFrame(measured[:400 + n], columns))
+        return limits.where("source = 'b'").first().word_length_high
+    sizes = [highest(n) for n in (190, 199, 200, 201, 260)]
+    assert max(abs(a - b) for a, b in zip(sizes[:4], sizes[1:4])) < 0.3
