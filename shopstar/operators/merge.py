@@ -9,11 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from shopstar.operators.integrity import check_merge_cardinality
 
 
+# How a row of a merged table came about.
+CHANGE = "change"
+INSERTED, UPDATED, UNCHANGED, KEPT = "inserted", "updated", "unchanged", "kept"
+
+
 class MergeError(ValueError):
     """A merge source breaks the key rules; the target is left unchanged."""
 
@@ -52,3 +57,18 @@ def insert_if_absent(target: DataFrame, source: DataFrame, keys: Sequence[str])
         source = source.dropDuplicates(keys)
     new = source.join(target.select(*keys), keys, "left_anti")
     return target.unionByName(new)
+
+
+def merge_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str], replace: bool = True) -> DataFrame:
+    """Merge ``source`` into ``target`` in one join and say in ``change`` how each row came about.
+
+    A row is inserted, updated (any column differs, nulls equal to nulls),
+    unchanged, or kept because the source lacks its key. Without ``replace``
+    rows of the target stay as they are. Both sides have unique keys without nulls.
+    """
+    old, new = (rows.select(*keys, F.struct(*target.columns).alias(name)) for rows, name in ((target, "_old"), (source, "_new")))
+    differs = F.lit(UPDATED if replace else UNCHANGED)
+    change = (F.when(F.col("_old").isNull(), INSERTED).when(F.col("_new").isNull(), KEPT)
+              .when(F.col("_old").eqNullSafe(F.col("_new")), UNCHANGED).otherwise(differs))
+    row = F.coalesce("_new", "_old") if replace else F.coalesce("_old", "_new")
+    return old.join(new, list(keys), "full").select(row.alias("_row"), change.alias(CHANGE)).select("_row.*", CHANGE)

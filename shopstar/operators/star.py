@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from shopstar.functions import date_key, date_parts, line_amount, overflows
 from shopstar.operators.dedupe import latest_per_key
@@ -50,6 +50,29 @@ def order_version_order():
             F.col("source_file").asc_nulls_last(), F.col("loaded_at").asc_nulls_last()]
 
 
+def version_rank(latest: str, ties: Sequence[str], carried: Sequence[str]) -> Column:
+    """The order of a key's versions as one value: the smallest struct belongs to the winner.
+
+    The greatest ``latest`` first with a missing one first of all, then the
+    smallest ``ties``, nulls last. The ``carried`` columns come along, so a
+    plain minimum finds the winner, over any rows and in streaming state too.
+    """
+    newest = F.col(latest)
+    order = [newest.isNotNull(), -F.unix_micros(newest.cast("timestamp"))]
+    for tie in ties:
+        order += [F.col(tie).isNull(), F.col(tie)]
+    return F.struct(*[part.alias(f"_{i}") for i, part in enumerate(order)], *carried)
+
+
+def customer_version_rank() -> Column:
+    return version_rank("signup_date", ("name", "email", "country", "source_file", "loaded_at"), CUSTOMER_COLUMNS[1:])
+
+
+def order_version_rank() -> Column:
+    return version_rank("order_date", ("customer_id", "order_status", "total_amount", "source_file", "loaded_at"),
+                        ("customer_id", "order_date", "order_status", "total_amount"))
+
+
 def staged_products(product_rows: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """All staged catalogue rows: CSV rows plus objects of accepted feed responses.
 

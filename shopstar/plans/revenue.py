@@ -45,6 +45,20 @@ def revenue_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
         F.countDistinct("customer_id").alias("customers"))
 
 
+def daily_revenue_by_country_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and units per day, customer country and product category: the cube behind both reports.
+
+    Lines are summed per day, customer and product category first, so customers
+    are looked up once a day and not once a line.
+    """
+    w = Warehouse.of(spark, data_dir)
+    sold = _facts_with_category(w).where(F.col("date_id").isNotNull()).groupBy("date_id", "customer_id", "category").agg(
+        F.sum("total_amount").alias("revenue"), F.sum("quantity").alias("units"))
+    customers = w.dim_customers.select("customer_id", text_key(F.col("country")).alias("country"))
+    return sold.join(customers, "customer_id", "left").groupBy(F.col("date_id").alias("date"), "country", "category").agg(
+        F.sum("revenue").cast("decimal(22,2)").alias("revenue"), F.sum("units").alias("units"))
+
+
 def top_products_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` highest-revenue products of each category over all time.
 
@@ -247,6 +261,14 @@ WHERE f.date_id IS NOT NULL
 GROUP BY 1, 2
 """
 
+DAILY_COUNTRY_CATEGORY_REVENUE_SQL = STAR_CTES + f"""
+SELECT f.date_id AS date, {_KEY.format('c.country')} AS country, {_KEY.format('p.category')} AS category,
+       CAST(sum(f.total_amount) AS DECIMAL(22,2)) AS revenue, CAST(sum(f.quantity) AS BIGINT) AS units
+FROM facts f LEFT JOIN dim_customers c ON f.customer_id = c.customer_id LEFT JOIN dim_products p ON f.product_id = p.product_id
+WHERE f.date_id IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
 TOP_TEN_PRODUCTS_PER_CATEGORY_SQL = STAR_CTES + f"""
 SELECT category, CAST(rank AS INTEGER) AS rank, product_id, product_name, revenue, units FROM (
   SELECT *, row_number() OVER (PARTITION BY category ORDER BY revenue DESC NULLS LAST, product_id) AS rank

@@ -8,11 +8,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopstar.operators import reports, star
-from shopstar.operators.merge import insert_if_absent, upsert
+from shopstar.operators.merge import CHANGE, INSERTED, merge_by_key
 from shopstar.schema import WAREHOUSE_TABLES
-from shopstar.session import run_folder
+from shopstar.session import run_folder, stored
 from shopstar.sources.feed import product_feed_ingest
-from shopstar.sources.published import current_version, publish, read_published
+from shopstar.sources.published import current_version, publish
 from shopstar.sources.staging import Staging
 
 
@@ -68,13 +68,13 @@ class Warehouse:
         return star.build_dim_date(self.staging.order_headers)
 
     @cached_property
-    def _fact(self) -> tuple[DataFrame, DataFrame]:
-        return star.build_fact_sales(self.staging.order_lines, self.dim_orders,
-                                     self.dim_products, self.dim_customers)
+    def fact_candidates(self) -> DataFrame:
+        """Every line with a staged header, those set aside with their ``reason``."""
+        return star.fact_candidates(self.staging.order_lines, self.dim_orders, self.dim_products, self.dim_customers)
 
     @property
     def fact_sales(self) -> DataFrame:
-        return self._fact[0]
+        return self.fact_candidates.where("reason IS NULL").drop("reason")
 
     def facts_with_product(self, *columns: str) -> DataFrame:
         """The sales fact with columns of its product dimension rows.
@@ -85,10 +85,6 @@ class Warehouse:
         return star.build_fact_sales(self.staging.order_lines, self.dim_orders, self.dim_products,
                                      self.dim_customers, columns)[0]
 
-    @property
-    def fact_quarantine(self) -> DataFrame:
-        return self._fact[1]
-
     def tables(self) -> dict[str, DataFrame]:
         return {"dim_customers": self.dim_customers, "dim_products": self.dim_products,
                 "dim_orders": self.dim_orders, "dim_date": self.dim_date,
@@ -102,33 +98,52 @@ class Warehouse:
             df.createOrReplaceTempView(name)
 
 
-def _empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], df.schema)
+# Marks lines that are written with the fact table but are no facts.
+SET_ASIDE = "set_aside"
+
 
+def write_merged(name: str, built: DataFrame, target: DataFrame | None, path: str) -> None:
+    """Merge the built rows of one warehouse table into ``target`` and write the result to ``path``.
 
-def _quarantined(df: DataFrame, table: str, reason, source) -> DataFrame:
+    Each row says in ``change`` how it came about; there is no target before
+    the first load. Rows built with a ``reason`` are written beside the table's
+    rows as set aside. The built rows are computed once.
+    """
+    aside = "reason" in built.columns
+    if target is None:
+        change = F.when(F.col("reason").isNotNull(), SET_ASIDE).otherwise(INSERTED) if aside else F.lit(INSERTED)
+        merged = built.withColumn(CHANGE, change)
+    else:
+        built = stored(built, f"built-{name}") if aside else built
+        accepted = built.where("reason IS NULL").drop("reason") if aside else built
+        # Dates are only ever added.
+        merged = merge_by_key(target, accepted, WAREHOUSE_TABLES[name].key, replace=name != "dim_date")
+        if aside:
+            merged = merged.withColumn("reason", F.lit(None).cast("string")) \
+                .unionByName(built.where("reason IS NOT NULL").withColumn(CHANGE, F.lit(SET_ASIDE)))
+    merged.write.parquet(path)
+
+
+def table_rows(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """The rows of a warehouse table that :func:`write_merged` wrote."""
+    return spark.read.parquet(path).where(F.col(CHANGE) != SET_ASIDE).select(*WAREHOUSE_TABLES[name].names)
+
+
+def _as_records(df: DataFrame, table: str, reason, source) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), reason.alias("reason"),
                      source.cast("string").alias("source_file"),
-                     F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("record"))
-
-
-def set_aside_by_table(w: Warehouse, fact_quarantine: DataFrame) -> dict[str, DataFrame]:
-    """The staged rows that each table's load leaves out, with the reason."""
-    s = w.staging
-    return {
-        "dim_customers": _quarantined(s.customer_rows.where(F.col("customer_id").isNull()), "dim_customers",
-                     F.lit("null_customer_id"), F.col("source_file")),
-        "dim_products": _quarantined(w.staged_products.where(F.col("product_id").isNull()), "dim_products",
-                     F.lit("null_product_id"), F.col("source")),
-        "dim_orders": _quarantined(s.order_headers.where(F.col("order_id").isNull()), "dim_orders",
-                     F.lit("null_order_id"), F.col("source_file")),
-        "dim_date": _quarantined(s.order_headers.where(F.col("order_date").isNull()), "dim_date",
-                     F.lit("null_order_date"), F.col("source_file")),
-        # Fact lines carry their reason as a column; the record holds the other columns.
-        "fact_sales": fact_quarantine.select(
-            F.lit("fact_sales").alias("table_name"), "reason", F.lit(None).cast("string").alias("source_file"),
-            F.to_json(F.struct(*[F.col(c) for c in fact_quarantine.columns if c != "reason"])).alias("record")),
-    }
+                     F.to_json(F.struct(*[F.col(c) for c in df.columns if c != "reason"])).alias("record"))
+
+
+def rows_set_aside(w: Warehouse, name: str, path: str) -> DataFrame:
+    """The staged rows that a table's load leaves out, with the reason; ``path`` is where it was written."""
+    if name == "fact_sales":
+        lines = w.spark.read.parquet(path).where(F.col(CHANGE) == SET_ASIDE).drop(CHANGE)
+        return _as_records(lines, name, F.col("reason"), F.lit(None))
+    rows, key = {"dim_customers": (w.staging.customer_rows, "customer_id"), "dim_products": (w.staged_products, "product_id"),
+                 "dim_orders": (w.staging.order_headers, "order_id"), "dim_date": (w.staging.order_headers, "order_date")}[name]
+    source = F.col("source" if name == "dim_products" else "source_file")
+    return _as_records(rows.where(F.col(key).isNull()), name, F.lit(f"null_{key}"), source)
 
 
 def merge_table(w: Warehouse, name: str, root: str | None = None) -> DataFrame:
@@ -140,14 +155,13 @@ def merge_table(w: Warehouse, name: str, root: str | None = None) -> DataFrame:
     Without ``root`` the table starts empty in a folder of its own.
     """
     spark, folder = w.spark, f"{root or run_folder(w.spark, 'warehouse')}/{name}"
-    built, keys = getattr(w, name), list(WAREHOUSE_TABLES[name].key)
-    current = read_published(spark, folder, "rows") if current_version(spark, folder) else _empty_like(spark, built)
-    merged = insert_if_absent(current, built, keys) if name == "dim_date" else upsert(current, built, keys, check=False)
-    version = f"v-{uuid.uuid4().hex}"
-    merged.write.parquet(f"{folder}/{version}/rows")
-    set_aside_by_table(w, w.fact_quarantine)[name].write.parquet(f"{folder}/{version}/set_aside")
+    previous, version = current_version(spark, folder), f"v-{uuid.uuid4().hex}"
+    rows = f"{folder}/{version}/rows"
+    built = w.fact_candidates if name == "fact_sales" else getattr(w, name)
+    write_merged(name, built, table_rows(spark, name, f"{previous}/rows") if previous else None, rows)
+    rows_set_aside(w, name, rows).write.parquet(f"{folder}/{version}/set_aside")
     publish(spark, folder, version)
-    return read_published(spark, folder, "rows")
+    return table_rows(spark, name, rows)
 
 
 def load_dim_customers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -320,14 +334,15 @@ facts AS (
 daily_revenue AS (
   SELECT date_id, CAST(coalesce(sum(total_amount), 0) AS DECIMAL(22,2)) AS revenue
   FROM facts WHERE date_id IS NOT NULL GROUP BY date_id),
+sold_per_day AS (
+  SELECT date_id, product_id, sum(quantity * unit_price) AS amount, count(*) AS sold_lines
+  FROM facts WHERE date_id IS NOT NULL AND product_id IS NOT NULL
+  GROUP BY date_id, product_id),
 daily_product_revenue AS (
-  SELECT t.date_id AS date, p.product_name AS title,
-         CAST(sum(f.quantity * f.unit_price) AS DECIMAL(31,2)) AS revenue,
-         count(*) AS line_count
-  FROM facts f
-  JOIN dim_products p ON f.product_id = p.product_id
-  JOIN (SELECT DISTINCT CAST(order_date AS DATE) AS date_id FROM order_headers) t ON f.date_id = t.date_id
-  GROUP BY 1, 2)
+  SELECT date_id AS date, product_name AS title, CAST(sum(amount) AS DECIMAL(31,2)) AS revenue,
+         CAST(sum(sold_lines) AS BIGINT) AS line_count
+  FROM sold_per_day JOIN dim_products USING (product_id)
+  GROUP BY date_id, product_name)
 """
 
 ACCEPTED_FEED_OBJECTS_SQL = STAR_CTES + "SELECT * FROM feed_rows"
