@@ -104,7 +104,10 @@ def judge(docs: DataFrame, carried: Sequence[str] | None = None) -> DataFrame:
     added = [*MEASURES, "base_failed", "kept"]
     own = [c for c in carried or docs.columns if c not in added]
     groups = [F.col("lang").alias("_lang_of"), F.col("source").alias("_source_of")]
-    measured = stored(docs.select(*own, *groups, measures("text").alias("_m")).select(*own, "_lang_of", "_source_of", "_m.*"), "measures")
+    measured = docs.select(*own, *groups, measures("text").alias("_m")).select(*own, "_lang_of", "_source_of", "_m.*")
+    if "text" not in own:
+        # Measures alone are small enough to keep; whole texts are rather measured again than stored again.
+        measured = stored(measured, "measures")
     limits = thresholds(measured.select(F.col("_lang_of").alias("lang"), F.col("_source_of").alias("source"), *MEASURES))
     limits = limits.withColumnsRenamed({"lang": "_lang", "source": "_source"})
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
