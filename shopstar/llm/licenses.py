@@ -30,30 +30,32 @@ TEMPLATES = {
 WORDS = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 # Letters in lower case, digits and bytes beyond ASCII stay; all else becomes a space.
 PLAIN = bytes(c if WORDS.fullmatch(bytes([c])) else 32 for c in range(256)).lower()
-GRAM, WINDOW = 3, 3  # any five words in common share a fingerprint
+# Words a fingerprint covers and fingerprints a window has. Where four fifths of a template's words
+# stand in order, one run of them is at least four words long, in templates under SHORT words at least two.
+LONG_RUNS, SHORT_RUNS, SHORT = (3, 2), (2, 1), 20
 BAND = 8
 MOST = np.iinfo(np.uint64).max
 
 
-def winnow(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def winnow(ids: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions and fingerprints of the word runs that are least in some window.
 
     Id 0 is a word that no template has; runs with such a word are left out.
     """
-    if len(ids) < GRAM:
+    if len(ids) < gram:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    runs = np.lib.stride_tricks.sliding_window_view(ids.astype(np.uint64), GRAM)
+    runs = np.lib.stride_tricks.sliding_window_view(ids.astype(np.uint64), gram)
     marks = np.zeros(len(runs), np.uint64)
-    for k in range(GRAM):
+    for k in range(gram):
         marks = (marks ^ runs[:, k]) * np.uint64(0x9E3779B97F4A7C15)
     marks[(runs == 0).any(1)] = MOST
     at = np.flatnonzero(marks != MOST)
     if not len(at):
         return at, marks[at]
-    padded = np.concatenate([marks, np.full(WINDOW - 1, MOST)]) if len(marks) < WINDOW else marks
-    least = np.lib.stride_tricks.sliding_window_view(padded, WINDOW).min(1)
+    padded = np.concatenate([marks, np.full(window - 1, MOST)]) if len(marks) < window else marks
+    least = np.lib.stride_tricks.sliding_window_view(padded, window).min(1)
     # A run is kept if it is the least of any window that holds it.
-    inside = [np.clip(at - k, 0, len(least) - 1) for k in range(WINDOW)]
+    inside = [np.clip(at - k, 0, len(least) - 1) for k in range(window)]
     keep = np.logical_or.reduce([least[i] == marks[at] for i in inside])
     return at[keep], marks[at[keep]]
 
@@ -86,27 +88,38 @@ class TemplateIndex:
         self.ids = {w: i for i, w in enumerate(sorted({w for words in split.values() for w in words}), 1)}
         self.names = list(split)
         self.words = [np.array([self.ids[w] for w in words], np.int64) for words in split.values()]
-        self.places: dict[int, list[tuple[int, int]]] = {}
+        self.places: dict[tuple[int, int], dict[int, list[tuple[int, int]]]] = {LONG_RUNS: {}, SHORT_RUNS: {}}
         for t, words in enumerate(self.words):
-            for at, mark in zip(*(x.tolist() for x in winnow(words))):
-                self.places.setdefault(mark, []).append((t, at))
-        self.marks = np.array(sorted(self.places), np.uint64)
+            runs = SHORT_RUNS if len(words) < SHORT else LONG_RUNS
+            # All runs of a template are kept, so whichever the text keeps is found.
+            for at, mark in zip(*(x.tolist() for x in winnow(words, runs[0], 1))):
+                self.places[runs].setdefault(mark, []).append((t, at))
+        self.marks = {runs: np.array(sorted(places), np.uint64) for runs, places in self.places.items()}
 
     def search(self, text: str, least_coverage: float) -> list[tuple[str, float, int, int]]:
         """Template, coverage and character span of each match, in order of the text."""
         raw = text.encode()
         words = np.fromiter(map(self.ids.get, raw.translate(PLAIN).split(), repeat(0)), np.int64)
-        at, marks = winnow(words)
-        known = np.isin(marks, self.marks)
-        hits = sorted({(t, p - q) for p, m in zip(at[known].tolist(), marks[known].tolist()) for t, q in self.places[m]})
-        found, last = {}, (None, 0)
-        for t, diagonal in hits:
-            if last[0] == t and diagonal - last[1] <= BAND // 2:
+        hits = set()
+        for runs, places in self.places.items():
+            at, marks = winnow(words, *runs)
+            known = np.isin(marks, self.marks[runs])
+            hits |= {(t, p - q) for p, m in zip(at[known].tolist(), marks[known].tolist()) for t, q in places[m]}
+        matches, last = set(), (None, 0)
+        for t, diagonal in sorted(hits):
+            # A band narrower than the template never reaches a second copy next to the first.
+            band = min(BAND, len(self.words[t]) // 2)
+            if last[0] == t and diagonal - last[1] <= band // 2:
                 continue
             last = (t, diagonal)
-            matched, first, end = align(words, self.words[t], diagonal)
+            matched, first, end = align(words, self.words[t], diagonal, band)
             if matched >= least_coverage * len(self.words[t]):
-                found[t, first] = max(found.get((t, first), (0, 0)), (matched, end))
+                matches.add((t, -matched, end - first, first, end))
+        # Neighbouring diagonals may find parts of one place; the fullest and tightest match stands for it.
+        found: dict[tuple[int, int], tuple[int, int]] = {}
+        for t, matched, _, first, end in sorted(matches):
+            if not any(t == other and first <= until and start <= end for (other, start), (_, until) in found.items()):
+                found[t, first] = (-matched, end)
         if not found:
             return []
         spans = [m.span() for m in WORDS.finditer(raw)]
@@ -120,7 +133,7 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, lea
 
     Whole texts are searched; case, punctuation and line breaks do not matter,
     and up to ``BAND`` words may be added or missing. Templates are a fixed
-    list that each task holds. A template needs five words. Null and empty texts
+    list that each task holds. Two copies next to each other are two matches. Null and empty texts
     match nothing; repeated rows are reported each. Returns ``doc_id, template,
     coverage, start, end`` with character positions, ``end`` exclusive.
     """

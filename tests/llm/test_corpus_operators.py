@@ -238,6 +238,18 @@ def test_licenses_are_found_with_gaps_and_spans(spark):
     assert found == {(1, "Apache-2.0 notice"): (13, 13 + len(notice)), (2, "BSD grant"): (2, 2 + len(grant))}
 
 
+def test_short_and_repeated_notices_are_found():
+    index = licenses.TemplateIndex(licenses.TEMPLATES)
+    assert [(m[0], m[1]) for m in index.search("It was released under MIT License.", 0.8)] == [("MIT notice", 0.8)]
+    line = "Licensed under CC BY-NC 4.0.\n"
+    assert [(m[0], m[2]) for m in index.search(line * 3, 0.8)] == [("CC-BY-NC-4.0 notice", i * len(line)) for i in range(3)]
+    for name, text in licenses.TEMPLATES.items():
+        words = re.findall("[0-9A-Za-z]+", text)
+        for gap in range(len(words)):
+            short = " ".join(words[:gap] + words[gap + 1:])
+            assert name in {m[0] for m in index.search(f"before {short} after", 0.8)}
+
+
 def test_model_scores_match_the_formula(docs):
     trained = docs.withColumn("trained", F.col("doc_id") % 4 != 0)
     tokens = {d: re.findall(rb"[^\x20\x09-\x0D]+", re.sub(rb"[A-Z]", lambda m: m[0].lower(), (t or "").encode())) + [b""]
