@@ -56,20 +56,21 @@ def variant_price(v: str) -> str:
             f"THEN try_cast(trim(try_variant_get({v}, '$', 'string')) AS decimal(10,2)) END")
 
 
-def parse_responses(feed_files: DataFrame) -> DataFrame:
+def parse_responses(feed_files: DataFrame, *kept: str) -> DataFrame:
     """One row per response with its parsed objects and validation outcome.
 
     Columns: ``file_name``, ``fetched_at``, ``items`` (array of
     ``map<string,variant>``, null unless the body is an array of objects),
-    ``item_count`` and ``reason`` (null when the response may be staged).
+    ``item_count`` and ``reason`` (null when the response may be staged), then
+    the ``kept`` columns.
     """
     parsed = feed_files.select(
-        "file_name", "fetched_at", F.try_parse_json("body").alias("_v"))
+        "file_name", "fetched_at", *kept, F.try_parse_json("body").alias("_v"))
     arrays = parsed.select(
-        "file_name", "fetched_at", F.col("_v").isNull().alias("_bad_json"),
+        "file_name", "fetched_at", *kept, F.col("_v").isNull().alias("_bad_json"),
         F.expr("try_variant_get(_v, '$', 'array<variant>')").alias("_arr"))
     objects = arrays.select(
-        "file_name", "fetched_at", "_bad_json", F.size("_arr").alias("_n"),
+        "file_name", "fetched_at", *kept, "_bad_json", F.size("_arr").alias("_n"),
         F.expr("transform(_arr, e -> try_variant_get(e, '$', 'map<string,variant>'))").alias("_objs"))
     is_array = F.col("_objs").isNotNull() & ~F.exists("_objs", lambda o: o.isNull())
 
@@ -90,7 +91,7 @@ def parse_responses(feed_files: DataFrame) -> DataFrame:
         "file_name", "fetched_at",
         F.when(is_array, F.col("_objs")).alias("items"),
         F.when(~F.col("_bad_json") & is_array, F.col("_n")).cast("int").alias("item_count"),
-        reason.alias("reason"),
+        reason.alias("reason"), *kept,
     )
 
 
@@ -148,27 +149,28 @@ def product_feed_ingest(feed_files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, rejected
 
 
+# What stands before a number outside all texts, and the number; in quotes it keeps its digits as written.
+_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*)'
+
+
 def product_feed_scan(feed_files: DataFrame) -> DataFrame:
     """Split responses into one record per object with raw key values as text.
 
-    Values keep their JSON text: strings unquoted, numbers as written. Bodies
-    that are not arrays of objects give one row with ``parse_ok`` false.
+    Values keep their JSON text: strings unquoted, numbers as written, so
+    ``12.50`` stays ``12.50``. Bodies that are not arrays of objects give one
+    row with ``parse_ok`` false.
     """
-    responses = parse_responses(feed_files).select(
-        "file_name", F.col("items").isNotNull().alias("parse_ok"))
-    raw = feed_files.select(
-        "file_name", F.from_json("body", "array<map<string,string>>").alias("_raw"))
-    joined = responses.join(raw, "file_name")
-    ok = joined.where("parse_ok").select(
-        "file_name", F.posexplode("_raw").alias("item_pos", "_m"), "parse_ok")
-    ok = ok.select(
-        "file_name", F.col("item_pos").cast("int").alias("item_pos"), "parse_ok",
-        F.col("_m")["id"].alias("id"), F.col("_m")["title"].alias("title"),
-        F.col("_m")["category"].alias("category"),
-        F.map_contains_key("_m", "category").alias("has_category"),
-        F.col("_m")["price"].alias("price"))
-    bad = joined.where(~F.col("parse_ok")).select(
-        "file_name", F.lit(None).cast("int").alias("item_pos"), "parse_ok",
-        *[F.lit(None).cast("string").alias(c) for c in ("id", "title", "category")],
-        F.lit(None).cast("boolean").alias("has_category"), F.lit(None).cast("string").alias("price"))
-    return ok.unionByName(bad)
+    bodies = parse_responses(feed_files, "body").select(
+        "file_name", F.col("items").isNotNull().alias("parse_ok"), "items",
+        F.from_json(F.regexp_replace("body", _NUMBER, '$1"$2"'), "array<map<string,string>>").alias("_written"))
+    rows = bodies.select("file_name", "parse_ok", F.posexplode_outer("items").alias("item_pos", "_o"), "_written") \
+        .where("item_pos IS NOT NULL OR NOT parse_ok")
+    written = F.get("_written", F.col("item_pos"))
+
+    def text(key: str) -> Column:
+        plain = F.expr(variant_text(f"_o['{key}']"))
+        is_text = F.expr(f"{_variant_type(f"_o['{key}']")} = 'STRING'")
+        return F.when(is_text | plain.isNull(), plain).otherwise(F.coalesce(written[key], plain)).alias(key)
+
+    return rows.select("file_name", F.col("item_pos").cast("int").alias("item_pos"), "parse_ok", text("id"), text("title"), text("category"),
+                       F.when(F.col("parse_ok"), F.map_contains_key("_o", "category")).alias("has_category"), text("price"))

@@ -11,7 +11,7 @@ import decimal
 import json
 import re
 
-from shopstar.sources.feed import feed_file_validation, normalize_feed_products, product_feed_ingest
+from shopstar.sources.feed import feed_file_validation, normalize_feed_products, product_feed_ingest, product_feed_scan
 
 BODIES = {
     "ok.json": '[{"id": 7, "title": "Lamp", "category": "Home", "price": 12.345},'
@@ -99,3 +99,13 @@ def test_ingest_stages_only_accepted_responses(spark):
     want = sorted((n, pos, pid, price) for n in accepted for pos, pid, _, _, price in _normalized(BODIES[n]))
     assert got == want
     assert {r.file_name for r in rejected.collect()} == set(BODIES) - accepted
+
+
+def test_scan_keeps_values_as_written(spark):
+    # Responses made up for the test, with number texts and quotes that are easy to get wrong.
+    bodies = {"a": r'[{"id": 007e1, "title": "x"}]', "b": "[]", "c": "{}",
+              "d": r'[{"id": 7, "title": "say \"n\": 5, ok", "price": 12.50, "category": null}, {"id": "08", "price": "1.0", "title": ": 3, ", "rate": 1}]'}
+    rows = spark.createDataFrame([(n, b, None) for n, b in bodies.items()], "file_name string, body string, fetched_at timestamp_ntz")
+    assert sorted(map(tuple, product_feed_scan(rows).collect()), key=str) == sorted([
+        ("a", None, False, None, None, None, None, None), ("c", None, False, None, None, None, None, None),
+        ("d", 0, True, "7", 'say "n": 5, ok', None, True, "12.50"), ("d", 1, True, "08", ": 3, ", None, False, "1.0")], key=str)
