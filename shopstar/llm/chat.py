@@ -25,18 +25,21 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"\\(.)", "$1")
 
 
-def training_windows(turns: DataFrame, budget: int = 2048, history: int = 512) -> DataFrame:
+def training_windows(turns: DataFrame, budget: int = 2048, history: int = 512, tokens: Column | None = None) -> DataFrame:
     """Cut conversations into windows of whole turns within a token budget.
 
     ``turns`` has ``conv_id, turn, role, text``; other columns are ignored. A
-    turn costs its words and ``TURN_COST``. Running totals lay a grid over each
-    conversation, as wide as the budget less history and system turn; the turns
-    inside a cell form a window and a turn across a cell's edge forms its own,
-    so only a single turn longer than a cell can exceed the budget. Each window
-    opens with the conversation's system turn and up to ``history`` tokens of
-    the turns before it, both without loss. Turns with equal numbers are ordered
-    by role and text, repeated rows are turns of their own, and null roles and
-    texts are empty.
+    turn costs ``TURN_COST`` and its ``tokens``, by default its words. A
+    window opens with the conversation's system turn, then repeats up to
+    ``history`` tokens of whole turns before it, then shows its own turns.
+
+    Running totals lay a grid over each conversation and a window owns the turns
+    that begin in one cell. The last of them may run over the cell's edge into
+    the room kept for history, which then repeats less; one that is too long
+    for that gets a window to itself. So a window exceeds the budget only where
+    one turn and the system turn together do. Turns with equal numbers are
+    ordered by role and text, repeated rows are turns of their own, null roles
+    and texts are empty, and an empty table gives no windows.
 
     Returns ``conv_id, window, formatted, repeated, loss``: ``repeated`` counts
     the characters that earlier windows have already shown, ``loss`` lists start
@@ -45,8 +48,9 @@ def training_windows(turns: DataFrame, budget: int = 2048, history: int = 512) -
     whole = Window.partitionBy("conv_id")
     ordered = whole.orderBy("turn", "role", "text")
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")) \
-        .withColumn("cost", F.regexp_count("text", F.lit(WORD)) + F.lit(TURN_COST)) \
+    cost = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)) if tokens is None else tokens
+    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
+                        (cost + F.lit(TURN_COST)).alias("cost")) \
         .withColumn("body", escape(F.col("text"))) \
         .withColumn("head", F.concat(F.lit(START), escape(F.col("role")), F.lit(SEPARATOR))) \
         .withColumn("shown", F.concat("head", "body", F.lit(END))) \
@@ -54,20 +58,26 @@ def training_windows(turns: DataFrame, budget: int = 2048, history: int = 512) -
         .withColumn("chars", F.sum(F.length("shown")).over(so_far) - F.length("shown"))
     system = F.min(F.when(F.col("role") == "system", F.struct("begin", "cost", "shown"))).over(whole)
     rows = rows.withColumn("system", system) \
-        .withColumn("cell", F.greatest(F.lit(1), F.lit(budget - history) - F.coalesce("system.cost", F.lit(0))))
-    first, last = F.floor(F.col("begin") / F.col("cell")), F.floor((F.col("end") - 1) / F.col("cell"))
-    rows = rows.withColumn("window", 2 * first + (first != last).cast("int"))
+        .withColumn("room", F.greatest(F.lit(2), F.lit(budget) - F.coalesce("system.cost", F.lit(0)))) \
+        .withColumn("spare", F.least(F.lit(history), F.floor(F.col("room") / 2))) \
+        .withColumn("cell", F.floor(F.col("begin") / (F.col("room") - F.col("spare"))))
+    too_long = F.col("end") > (F.col("cell") + 1) * (F.col("room") - F.col("spare")) + F.col("spare")
+    rows = rows.withColumn("window", 2 * F.col("cell") + too_long.cast("int"))
     # Begin numbers differ by row, so the frame holds whole turns of at most ``history`` tokens.
     recent = whole.orderBy("begin").rangeBetween(-history, -1)
     is_system = F.coalesce(F.col("begin") == F.col("system.begin"), F.lit(False))
-    rows = rows.withColumn("recent", F.array_join(F.collect_list(F.when(~is_system, F.col("shown"))).over(recent), ""))
+    rows = rows.withColumn("recent", F.collect_list(F.when(~is_system, F.struct("begin", "shown"))).over(recent))
     opens = F.coalesce(F.lag("window").over(whole.orderBy("begin")) != F.col("window"), F.lit(True))
-    before = F.when(F.col("system.begin") < F.col("begin"), F.col("system.shown")).otherwise("")
-    rows = rows.withColumn("prefix", F.when(opens, F.concat(F.coalesce(before, F.lit("")), "recent")))
+    before = F.coalesce(F.when(F.col("system.begin") < F.col("begin"), F.col("system.shown")), F.lit(""))
+    rows = rows.withColumn("opening", F.when(opens, F.struct("begin", before.alias("system"), "recent", "room")))
     turn = F.struct("begin", "chars", "shown", F.length("head").alias("head"), F.length("body").alias("body"),
                     (F.col("role") == "assistant").alias("learn"))
     windows = rows.groupBy("conv_id", "window").agg(
-        F.sort_array(F.collect_list(turn)).alias("turns"), F.max("prefix").alias("prefix"))
+        F.sort_array(F.collect_list(turn)).alias("turns"), F.max("opening").alias("opening"), F.max("end").alias("end"))
+    # History reaches back as far as the window's own turns leave room.
+    oldest = F.col("end") - F.col("opening.room")
+    repeated = F.filter("opening.recent", lambda t: t["begin"] >= oldest)
+    windows = windows.withColumn("prefix", F.concat("opening.system", F.array_join(F.transform(repeated, lambda t: t["shown"]), "")))
     shift = F.length("prefix") - F.col("turns")[0]["chars"]
     return windows.select(
         "conv_id", "window", F.concat("prefix", F.array_join("turns.shown", "")).alias("formatted"),

@@ -224,9 +224,25 @@ def test_conversations_come_back_from_their_windows(spark):
         assert r.turns_sha256 == hashlib.sha256("".join(f"{a}\n{x}\n" for a, x in want).encode()).hexdigest()
         assert r.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
     assert not said
-    longest = chat.training_windows(rows, budget=1000, history=200).where("conv_id < 4").agg(
-        F.max(F.size(F.split("formatted", r"\s+")))).first()[0]
-    assert longest <= 1000
+
+
+def test_windows_keep_and_fill_their_budget(spark):
+    # Made-up turns: even ones, mixed ones, one with a long system turn and one with a turn longer than the budget.
+    rng = random.Random(1)
+    lengths = {1: [296] * 40, 2: [rng.randint(1, 500) for _ in range(60)], 3: [1700] + [60] * 40, 4: [50, 3000, 50]}
+    rows = [(c, i, "system" if (c, i) == (3, 0) else ("user", "assistant")[i % 2], " ".join([f"t{i}"] * n))
+            for c, turns in lengths.items() for i, n in enumerate(turns)]
+    windows = chat.training_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), budget=2048, history=512)
+    filled, own = defaultdict(list), defaultdict(list)
+    for r in windows.orderBy("conv_id", "window").collect():
+        cost = lambda text: [len(t.split(chat.SEPARATOR)[1].split()) + chat.TURN_COST for t in text.replace(chat.END, "").split(chat.START)[1:]]
+        filled[r.conv_id].append(sum(cost(r.formatted)))
+        own[r.conv_id].append(cost(r.formatted[r.repeated:]))
+    assert all(total <= 2048 for c in (1, 2, 3) for total in filled[c])
+    assert all(total <= 2048 or len(turns) == 1 for total, turns in zip(filled[4], own[4]))
+    assert {c: sum(map(len, w)) for c, w in own.items()} == {c: len(x) for c, x in lengths.items()}
+    for c in (1, 2):
+        assert min(filled[c][1:-1]) > 1500 and sum(map(sum, own[c][:-1])) / len(own[c][:-1]) > 1300
 
 
 def test_licenses_are_found_with_gaps_and_spans(spark):
