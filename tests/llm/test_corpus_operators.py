@@ -266,6 +266,38 @@ def test_short_and_repeated_notices_are_found():
             assert name in {m[0] for m in index.search(f"before {short} after", 0.8)}
 
 
+def test_mapped_trie_finds_each_pair_between_its_pointers(tmp_path):
+    rng = np.random.default_rng(4)
+    for words, size in ((1, 0), (1, 1), (50, 400), (3000, 20_000), (70_000, 300)):
+        pairs = np.unique(rng.integers(0, words, size).astype(np.uint64) << np.uint64(32) | rng.integers(0, 90, size).astype(np.uint64))
+        counts, own = rng.integers(1, 1000, len(pairs)), rng.uniform(0.1, 5, words)
+        (tmp_path / "trie").write_bytes(lm_scoring.NgramTrie.image(pairs, counts, own))
+        trie = lm_scoring.NgramTrie(np.memmap(tmp_path / "trie", np.uint8))
+        known = dict(zip(pairs.tolist(), counts.tolist()))
+        asked = np.concatenate([pairs, rng.integers(0, words, 500).astype(np.uint64) << np.uint64(32) | rng.integers(0, 99, 500).astype(np.uint64)])
+        parents = (asked >> np.uint64(32)).astype(np.int64)
+        want = np.log10([known.get(p, 0) + own[w] for p, w in zip(asked.tolist(), parents)])
+        assert np.abs(trie.search(parents, asked.astype(np.uint32)) - want).max() < 1e-4
+
+
+def test_a_pair_that_fills_most_texts_is_spread_and_counted_whole(spark):
+    rows = [(i, "a b " * 50 + f"c{i}", i % 5 != 0) for i in range(60)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, trained boolean").repartition(6)
+    score = {r.doc_id: r.score for r in lm_scoring.score_documents(frame, 10.0).collect()}
+    single, pairs = Counter(), Counter()
+    for _, text, trained in rows:
+        words = text.split() + [""]
+        if trained:
+            single.update(words)
+            pairs.update(zip(["", *words], words))
+    total = sum(single.values())
+    own = lambda w: (single[w] + 0.5) / (total + 0.5 * (len(single) + 1))
+    for doc, text, _ in rows:
+        words = text.split() + [""]
+        want = sum(math.log10((pairs[v, w] + 10 * own(w)) / (single[v] + 10)) for v, w in zip(["", *words], words))
+        assert abs(score[doc] - want) < 0.01
+
+
 def test_model_scores_match_the_formula(docs):
     trained = docs.withColumn("trained", F.col("doc_id") % 4 != 0)
     tokens = {d: re.findall(rb"[^\x20\x09-\x0D]+", re.sub(rb"[A-Z]", lambda m: m[0].lower(), (t or "").encode())) + [b""]
