@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from shopstar.functions import trailing_trim_to
 from shopstar.operators.merge import insert_if_absent
-from shopstar.plans import catalogue, loading, warehouse
+from shopstar.plans import catalogue, loading, tables, warehouse
 from shopstar.plans.warehouse import Warehouse
 from shopstar.session import run_folder
 from shopstar.sources.published import current_version, read_published
@@ -59,6 +61,41 @@ def test_a_bad_csv_file_is_refused_and_the_others_load(spark, tmp_path, multi_li
     result = loading.load_csv_table(store, "staging_products", str(tmp_path), multi_line)
     assert (result.files_read, result.files_rejected, result.rows_appended) == (5, refused, len(staged))
     assert {(r.product_id, r.name, r.category) for r in store.read("staging_products").collect()} == staged
+    log = {r.source_file: tuple(r[2:]) for r in store.refusals().collect()}
+    assert log.pop("products_breaks.csv", None) == (None if multi_line else ("field_count", None, 2))
+    assert log == {"products_long_line.csv": ("field_count", None, 2), "products_twice.csv": ("repeated_column", "name", 1),
+                   "products_unknown.csv": ("unknown_column", "colour", 1)}
+
+
+def test_the_first_fault_of_a_refused_file_is_logged(spark, tmp_path):
+    # Landing files made up for the test, all but the last broken on purpose.
+    head, long = "order_item_id,ORDER_ID,quantity,price\n", "x" * 51
+    for name, text in {
+        "order_items_1.csv": head + f"1,{long},1,2\n2,b,few,n/a\n", "order_items_2.csv": head + f"3,{long},1,2\n",
+        "order_items_3.csv": "order_item_id,discount\n", "order_items_4.csv": "discount,price\n1,2,3\n1,2\n",
+        "order_items_5.csv": head + "7,a,1,2\n7,b,1,2\n", "order_items_6.csv": head + '8,"",1,2.005\n'}.items():
+        (tmp_path / name).write_text(text)
+    store = StagingStore(spark, run_folder(spark, "faults"))
+    result = loading.load_csv_table(store, "staging_order_items", str(tmp_path), empty_is_null=True)
+    assert (result.files_read, result.files_rejected, result.rows_appended) == (6, 5, 1)
+    assert sorted(tuple(r[1:]) for r in store.refusals().collect()) == [
+        ("order_items_1.csv", "bad_value", "quantity", 2), ("order_items_2.csv", "too_long", "ORDER_ID", 1),
+        ("order_items_3.csv", "unknown_column", "discount", 0), ("order_items_4.csv", "field_count", None, 2),
+        ("order_items_5.csv", "line_id", "order_item_id", 2)]
+    assert [tuple(r) for r in store.read("staging_order_items").collect()] == [(8, None, None, 1, Decimal("2.01"), "order_items_6.csv")]
+
+
+def test_creating_tables_twice_keeps_their_rows(spark):
+    root = run_folder(spark, "tables")
+    tables.create_tables(spark, root)
+    store = StagingStore(spark, f"{root}/staging")
+    store.append("staging_orders", spark.createDataFrame([("1", "a")], "order_id string, source_file string"))
+    tables.create_tables(spark, root)
+    columns = tables.describe_tables(spark, root).collect()
+    assert len({r.table_name for r in columns}) == 9
+    assert {r.table_name: r.row_count for r in columns if r.row_count} == {"staging_orders": 1}
+    assert {r.column_name for r in columns if r.is_key} == {"order_item_id", "customer_id", "product_id", "order_id", "date_id"}
+    assert [(r.data_type, r.max_length) for r in columns if r.column_name == "total_amount"] == [("decimal(12,2)", None)] * 3
 
 
 def test_only_surplus_trailing_spaces_are_cut(spark):
