@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping
+from importlib import resources
 from itertools import repeat
 
 import numpy as np
@@ -34,9 +35,18 @@ PLAIN = bytes(c if WORDS.fullmatch(bytes([c])) else 32 for c in range(256)).lowe
 # stand in order, one run of them is at least four words long, in templates under SHORT words at least two.
 LONG_RUNS, SHORT_RUNS, SHORT = (3, 2), (2, 1), 20
 BAND = 8
+# Templates from this many words on are whole license texts: they take a wider band, and only
+# places that share many of their runs are aligned.
+LONG, LONG_BAND = 100, 16
 MOST = np.iinfo(np.uint64).max
 
 
+def license_texts() -> dict[str, str]:
+    """Whole license texts by name, from the files in ``license_texts``."""
+    files = resources.files("shopstar.llm") / "license_texts"
+    return {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in files.iterdir() if file.name.endswith(".txt")}
+
+
 def winnow(ids: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions and fingerprints of the word runs that are least in some window.
 
@@ -89,12 +99,46 @@ class TemplateIndex:
         self.names = list(split)
         self.words = [np.array([self.ids[w] for w in words], np.int64) for words in split.values()]
         self.places: dict[tuple[int, int], dict[int, list[tuple[int, int]]]] = {LONG_RUNS: {}, SHORT_RUNS: {}}
+        long: list[np.ndarray] = [np.zeros((0, 3), np.uint64)]
         for t, words in enumerate(self.words):
+            if len(words) >= LONG:
+                at, marks = winnow(words, LONG_RUNS[0], 1)
+                long.append(np.stack([marks, np.full(len(at), t, np.uint64), at.astype(np.uint64)], 1))
+                continue
             runs = SHORT_RUNS if len(words) < SHORT else LONG_RUNS
             # All runs of a template are kept, so whichever the text keeps is found.
             for at, mark in zip(*(x.tolist() for x in winnow(words, runs[0], 1))):
                 self.places[runs].setdefault(mark, []).append((t, at))
         self.marks = {runs: np.array(sorted(places), np.uint64) for runs, places in self.places.items()}
+        rows = np.concatenate(long)
+        self.long_marks, self.long_template, self.long_at = rows[np.argsort(rows[:, 0], kind="stable")].T.copy()
+
+    def long_candidates(self, words: np.ndarray) -> list[tuple[int, int]]:
+        """Long templates and the diagonals near which the text shares enough of their runs.
+
+        With a fifth of a template's words missing, the others still form runs of
+        which winnowing keeps one for every ten words; ``LONG_BAND`` added words
+        may break one run each.
+        """
+        at, marks = winnow(words, *LONG_RUNS)
+        first, end = (np.searchsorted(self.long_marks, marks, side) for side in ("left", "right"))
+        shared = end - first
+        if not shared.any():
+            return []
+        places = np.repeat(first - np.cumsum(shared) + shared, shared) + np.arange(shared.sum())
+        template, diagonal = self.long_template[places].astype(np.int64), np.repeat(at, shared) - self.long_at[places].astype(np.int64)
+        found = []
+        for t in np.unique(template).tolist():
+            on, hits = np.unique(diagonal[template == t], return_counts=True)
+            sums = np.concatenate([[0], np.cumsum(hits)])
+            near = sums[np.searchsorted(on, on + LONG_BAND, "right")] - sums[np.searchsorted(on, on - LONG_BAND, "left")]
+            enough = np.flatnonzero(near >= max(1, len(self.words[t]) // 10 - LONG_BAND))
+            taken: list[int] = []
+            for i in enough[np.lexsort((-hits[enough], -near[enough]))].tolist():
+                if all(abs(on[i] - d) > LONG_BAND for d in taken):
+                    taken.append(int(on[i]))
+            found += [(t, d) for d in taken]
+        return found
 
     def search(self, text: str, least_coverage: float) -> list[tuple[str, float, int, int]]:
         """Template, coverage and character span of each match, in order of the text."""
@@ -115,6 +159,10 @@ class TemplateIndex:
             matched, first, end = align(words, self.words[t], diagonal, band)
             if matched >= least_coverage * len(self.words[t]):
                 matches.add((t, -matched, end - first, first, end))
+        for t, diagonal in self.long_candidates(words):
+            matched, first, end = align(words, self.words[t], diagonal, LONG_BAND)
+            if matched >= least_coverage * len(self.words[t]):
+                matches.add((t, -matched, end - first, first, end))
         # Neighbouring diagonals may find parts of one place; the fullest and tightest match stands for it.
         found: dict[tuple[int, int], tuple[int, int]] = {}
         for t, matched, _, first, end in sorted(matches):
@@ -128,15 +176,20 @@ class TemplateIndex:
                        for (t, first), (matched, end) in found.items()), key=lambda m: (m[2], m[0]))
 
 
-def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, least_coverage: float = 0.8) -> DataFrame:
+def find_licenses(docs: DataFrame, templates: Mapping[str, str] | None = None, least_coverage: float = 0.8) -> DataFrame:
     """Every place where a document holds at least ``least_coverage`` of a template's words in order.
 
     Whole texts are searched; case, punctuation and line breaks do not matter,
-    and up to ``BAND`` words may be added or missing. Templates are a fixed
-    list that each task holds. Two copies next to each other are two matches. Null and empty texts
+    and up to ``BAND`` words may be added or missing, in whole licenses
+    ``LONG_BAND``. Templates are a fixed list that each task holds: short
+    notices, headers and grants, and whole license texts. A license's text
+    matches its own template and the grant inside it; the grant alone matches
+    only the grant. Two copies next to each other are two matches. Null and empty texts
     match nothing; repeated rows are reported each. Returns ``doc_id, template,
     coverage, start, end`` with character positions, ``end`` exclusive.
     """
+    templates = {**TEMPLATES, **license_texts()} if templates is None else templates
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = TemplateIndex(templates)
         for batch in batches:

@@ -266,6 +266,21 @@ def test_short_and_repeated_notices_are_found():
             assert name in {m[0] for m in index.search(f"before {short} after", 0.8)}
 
 
+def test_whole_licenses_are_told_apart_from_their_openings_and_versions():
+    texts = licenses.license_texts()
+    index = licenses.TemplateIndex({**licenses.TEMPLATES, **texts})
+    found = lambda text: {m[0]: m[1:] for m in index.search(text, 0.8) if m[0] in texts}
+    for name, text in texts.items():
+        assert {k: v[0] for k, v in found(f"Some words before. {text} And some after.").items()} == {name: 1.0}
+        words = text.split()
+        assert not found(" ".join(words[:len(words) // 2]))
+        # A sixth of the words replaced by others.
+        worn = found(" ".join("replaced" if i % 6 == 5 else w for i, w in enumerate(words)))
+        assert set(worn) == {name} and 0.8 <= worn[name][0] < 0.9
+    twice = index.search(texts["MIT"] * 2, 0.8)
+    assert [m[2] // len(texts["MIT"]) for m in twice if m[0] == "MIT"] == [0, 1]
+
+
 def test_mapped_trie_finds_each_pair_between_its_pointers(tmp_path):
     rng = np.random.default_rng(4)
     for words, size in ((1, 0), (1, 1), (50, 400), (3000, 20_000), (70_000, 300)):
