@@ -16,6 +16,7 @@ from shopstar.operators.graph import connected_components, pagerank
 from shopstar.operators.ids import assign_surrogate_ids
 from shopstar.operators.integrity import check_column_bounds, check_foreign_key, check_primary_key
 from shopstar.operators.merge import MergeError, insert_if_absent, upsert
+from shopstar.operators.reports import star_join
 from shopstar.schema import PRICE, STAGING_CUSTOMERS
 
 D = decimal.Decimal
@@ -149,3 +150,24 @@ def test_pagerank_matches_power_iteration(spark):
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
     for i in range(n):
         assert got[i] == pytest.approx(r[i], abs=1e-9)
+
+
+def test_star_join_sends_each_line_to_its_order_only_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    lines = session.createDataFrame([(1, "o1", "p1", 2, D("3.00")), (2, "o2", None, 1, D("5.00"))],
+                                    "order_item_id long, order_id string, product_id string, quantity int, price decimal(10,2)")
+    customers = session.createDataFrame([("c1", "Ann", "a@x", "Peru", None)],
+                                        "customer_id string, name string, email string, country string, signup_date date")
+    products = session.createDataFrame([("p1", "Pen", "Office", D("3.50"))],
+                                       "product_id string, product_name string, category string, price decimal(10,2)")
+    orders = session.sql("SELECT * FROM VALUES ('o1', 'c1', TIMESTAMP_NTZ'2024-05-06 07:08:09', 'Paid', 6.00BD), "
+                         "('o2', NULL, NULL, NULL, NULL) AS t(order_id, customer_id, order_date, status, total_amount)")
+    dates = session.sql("SELECT DATE'2024-05-06' AS date_id, 6 AS day, 5 AS month, 2024 AS year")
+    joined = star_join(lines, customers, products, orders, dates)
+    rows = {r.order_item_id: r for r in joined.collect()}
+    assert (rows[1].name, rows[1].product_name, rows[1].order_customer_id, rows[1].status, rows[1].total_amount,
+            rows[1].order_total_amount, rows[1].year) == ("Ann", "Pen", "c1", "Paid", D("6.00"), D("6.00"), 2024)
+    assert (rows[2].name, rows[2].product_name, rows[2].order_customer_id, rows[2].total_amount, rows[2].year) == (None, None, None, D("5.00"), None)
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 4
