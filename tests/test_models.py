@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 from datetime import date, datetime, timedelta
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from shopstar.models import demand, recommend, risk, segments
+from shopstar.session import stored
 
 START = date(2025, 1, 6)  # a Monday
 
@@ -84,3 +86,16 @@ def test_recommendations_find_taste_better_than_bestsellers(spark):
     assert best.groupBy("customer_id").count().where("count != 10").isEmpty() and best.count() == 800
     assert best.where("bought_before").count() > 0
     assert recommend.recall(best, future) > 2 * recommend.recall(recommend.popular_products(known), future)
+
+
+def test_best_products_skip_parts_that_cannot_score_higher(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    customers = rng.normal(size=(50, 4))
+    products = rng.normal(size=(400, 4)) * np.linspace(3, 0.01, 400)[:, None]
+    tables = [spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "id int, features array<float>") for rows in (customers, products)]
+    written = []
+    monkeypatch.setattr(recommend, "stored", lambda rows, name: written.append(name) or stored(rows, name))
+    got = {(r.customer, r.place): r.product for r in recommend.best_products(*tables, 5, part=20).collect()}
+    expected = np.argsort(-(customers @ products.T), axis=1)[:, :5]
+    assert got == {(c, place): p for c, row in enumerate(expected) for place, p in enumerate(row, 1)}
+    assert written.count("compared") < 4
