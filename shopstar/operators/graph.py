@@ -51,26 +51,27 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
     ``edges`` has ``src, dst, weight`` with each undirected edge once. Each
     node passes its score to neighbours in proportion to edge weight over its
     total edge weight. Iterates until the largest score change is below
-    ``tol``. Returns ``id, score``.
+    ``tol``. Returns ``id, score``. Edges stay dealt by their source and only
+    scores move between tasks; no join collects a table on the driver.
     """
     checkpoint_root(edges.sparkSession)
     directed = edges.select("src", "dst", "weight").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
     out_weight = directed.groupBy("src").agg(F.sum("weight").alias("_w"))
-    share = directed.join(out_weight, "src").select(
+    share = directed.join(out_weight.hint("shuffle_hash"), "src").select(
         "src", "dst", (F.col("weight") / F.col("_w")).alias("_p")).checkpoint()
-    nodes = share.select(F.col("src").alias("id")).distinct()
+    nodes = share.select(F.col("src").alias("id")).distinct().checkpoint()
     n = nodes.count()
     ranks = nodes.select("id", F.lit(1.0 / n).alias("score")).checkpoint()
     base = (1.0 - damping) / n
     for i in range(1, max_rounds + 1):
-        contrib = share.join(ranks.withColumnRenamed("id", "src"), "src") \
+        contrib = share.join(ranks.withColumnRenamed("id", "src").hint("shuffle_hash"), "src") \
             .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("score") * F.col("_p")).alias("_in"))
-        nxt = nodes.join(contrib, "id", "left").select(
+        nxt = nodes.join(contrib.hint("shuffle_hash"), "id", "left").select(
             "id", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"))
         if i % check_every == 0:
             nxt = nxt.checkpoint()
-            delta = nxt.join(ranks.withColumnRenamed("score", "_old"), "id") \
+            delta = nxt.join(ranks.withColumnRenamed("score", "_old").hint("shuffle_hash"), "id") \
                 .agg(F.max(F.abs(F.col("score") - F.col("_old")))).collect()[0][0]
             ranks = nxt
             if delta is None or delta < tol:

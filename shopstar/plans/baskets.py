@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopstar.operators.graph import connected_components, pagerank
+from shopstar.operators.ids import assign_surrogate_ids
 from shopstar.plans.warehouse import Warehouse
 
 MIN_TOGETHER = 20
@@ -66,10 +67,8 @@ def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("product_a").alias("src"), F.col("product_b").alias("dst"),
         F.col("together").cast("double").alias("weight")).checkpoint()
     scores = pagerank(edges)
-    # One row per product in the co-purchase graph, already aggregated.
-    order = Window.orderBy(F.col("score").desc(), F.col("id"))
-    return scores.select(F.col("id").alias("product_id"), "score",
-                         F.row_number().over(order).cast("int").alias("rank"))
+    ranked = assign_surrogate_ids(scores, [F.col("score").desc(), F.col("id")], 0, "rank")
+    return ranked.select(F.col("id").alias("product_id"), "score", F.col("rank").cast("int"))
 
 
 # Check SQL (DuckDB dialect): pairs formed by a plain self-join of baskets.

@@ -152,6 +152,14 @@ def test_pagerank_matches_power_iteration(spark):
         assert got[i] == pytest.approx(r[i], abs=1e-9)
 
 
+def test_pagerank_collects_no_table_on_the_driver(spark):
+    session = spark.newSession()
+    # Any broadcast table is too large for this session.
+    session.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    edges = session.createDataFrame([(0, 1, 3.0), (1, 2, 1.0)], "src int, dst int, weight double")
+    assert pagerank(edges, tol=0.1).count() == 3
+
+
 def test_star_join_sends_each_line_to_its_order_only_once(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
