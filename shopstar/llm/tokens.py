@@ -16,6 +16,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 ID_TYPE = "<u4"
+# Bytes of text encoded at once: its distinct words and their ids are all held meanwhile.
+SLICE_BYTES = 1 << 18
 # Small letters of ASCII and Latin-1 in UTF-8, words of them, and words that may end in punctuation.
 LETTER = rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])"
 LETTERS = re.compile(LETTER + rb"+")
@@ -36,7 +38,8 @@ class WordEncoder:
     A tokenizer that drops white space gives a text the ids of its words in
     turn, so each distinct word is encoded once and remembered. Where case and
     closing punctuation do not change a word's own ids, its forms share them. A
-    tokenizer that keeps white space encodes whole texts.
+    tokenizer that keeps white space encodes whole texts. At most
+    ``remembered`` words are held, beside those of the last call.
     """
 
     def __init__(self, path: str, end_id: int = END_ID, remembered: int = 300_000):
@@ -115,7 +118,7 @@ class WordEncoder:
         # The ids of all words lie one after another; a text's are those between its first word and the next text's.
         ends = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1)[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
         flat = memoryview(ids.buffers()[2] or b"")
-        if len(self.known) > self.remembered:
+        if len(self.known) > self.remembered // 2:
             self.known, self.older = {}, self.known
         return [b"".join((flat[a:b], self.end)) for a, b in zip(ends, ends[1:])]
 
@@ -129,13 +132,16 @@ def worker_encoder(path: str, end_id: int) -> WordEncoder:
 def encode_batches(batches: Iterator[pa.RecordBatch], path: str, end_id: int, rows: int = 1000) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Small slices of the batches, each with the ids of its texts.
 
+    Slices have at most ``rows`` rows, and fewer where texts are long.
     The worker process forgets the words when the task ends, so that they take
     no memory from whatever runs in it next.
     """
     encoder = worker_encoder(path, end_id)
     try:
-        for part in (batch.slice(i, rows) for batch in batches for i in range(0, batch.num_rows, rows)):
-            yield part, encoder.encode(part["text"])
+        for batch in batches:
+            step = max(1, min(rows, batch.num_rows * SLICE_BYTES // max(1, batch["text"].nbytes)))
+            for part in (batch.slice(i, step) for i in range(0, batch.num_rows, step)):
+                yield part, encoder.encode(part["text"])
     finally:
         encoder.known, encoder.older = {}, {}
         pa.default_memory_pool().release_unused()

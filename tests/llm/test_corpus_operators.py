@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from shopstar.llm import (chat, exact_dedup, licenses, lm_scoring, mixing, packing, quality, sharding, simhash,
                           token_index)
-from shopstar.llm.tokens import WordEncoder, tokenizer_path
+from shopstar.llm.tokens import WordEncoder, encode_batches, tokenizer_path, worker_encoder
 from shopstar.session import run_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, shard string"
@@ -100,6 +100,22 @@ def test_word_encoder_gives_the_tokenizers_ids():
     assert WordEncoder(tokenizer_path(), remembered=20).encode(pa.array(texts)) == want
 
 
+def test_word_encoder_holds_no_more_words_than_it_should_remember():
+    encoder = WordEncoder(tokenizer_path(), remembered=1000)
+    for i in range(40):
+        encoder.encode(pa.array([" ".join(f"w{n}" for n in range(100 * i, 100 * i + 100))]))
+        # Words of digits are remembered whole, so a call adds one entry a word.
+        assert len(encoder.known) + len(encoder.older) <= 1100
+
+
+def test_long_texts_are_encoded_in_small_slices():
+    texts = [f"{i} " + "long text " * 5000 for i in range(40)]
+    slices = list(encode_batches(iter([pa.record_batch({"text": pa.array(texts)})]), tokenizer_path(), 2))
+    assert max(part["text"].nbytes for part, _ in slices) < 1 << 19
+    assert [t for part, _ in slices for t in part["text"].to_pylist()] == texts
+    assert [x for _, ids in slices for x in ids] == worker_encoder(tokenizer_path(), 2).encode(pa.array(texts))
+
+
 @pytest.mark.parametrize("targets", [None, {"a": 0.2, "b": 0.7}])
 def test_packing_places_every_token_once_and_holds_the_targets(docs, targets):
     pieces = packing.pack_documents(docs, tokenizer_path(), targets, length=512, quantum=32).collect()
