@@ -119,3 +119,15 @@ def test_a_batch_log_refuses_another_streams_numbers(spark):
             log.write(0, {"t": spark.range(1)})
     finally:
         spark.sparkContext.setLocalProperty("sql.streaming.queryId", None)
+
+
+def test_only_contested_line_ids_decide_which_files_are_refused(spark):
+    lines = [("a", 1), ("a", 2), ("b", 2), ("b", 3), ("c", 3), ("c", 4), ("d", 5), ("d", 5), ("e", None), ("f", 6), ("f", 7), ("g", 8)]
+    rows = spark.createDataFrame([(*line, False) for line in lines], "source_file string, order_item_id long, _generated boolean")
+    staged = spark.createDataFrame([(7,), (9,)], "order_item_id long")
+    contested = loading.contested_ids(rows, staged, tasks=3)
+    assert sorted(map(tuple, contested.collect()), key=str) == sorted(
+        [("a", 2, False), ("b", 2, False), ("b", 3, False), ("c", 3, False), ("d", 5, False), ("d", 5, False), ("e", None, False), ("f", 7, True)], key=str)
+    assert contested.rdd.getNumPartitions() == 3
+    # File b repeats an id of a, so the id that it shares with c is free for c.
+    assert {r.file for r in loading.refused_for_ids(rows, staged, tasks=3).collect()} == {"b", "d", "e", "f"}
