@@ -17,6 +17,7 @@ from shopstar.operators.ids import assign_surrogate_ids
 from shopstar.operators.integrity import check_column_bounds, check_foreign_key, check_primary_key
 from shopstar.operators.merge import MergeError, insert_if_absent, upsert
 from shopstar.operators.reports import star_join
+from shopstar.operators.star import fact_candidates
 from shopstar.schema import PRICE, STAGING_CUSTOMERS
 
 D = decimal.Decimal
@@ -179,3 +180,18 @@ def test_star_join_sends_each_line_to_its_order_only_once(spark):
     assert (rows[2].name, rows[2].product_name, rows[2].order_customer_id, rows[2].total_amount, rows[2].year) == (None, None, None, D("5.00"), None)
     plan = joined._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join ") == 4
+
+
+def test_facts_of_one_product_are_joined_without_sorting_them(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    lines = session.createDataFrame([(i, f"o{i % 3}", "p1" if i < 50 else "p2" if i < 52 else None, 2, D("3.00")) for i in range(54)],
+                                    "order_item_id long, order_id string, product_id string, quantity int, price decimal(10,2)")
+    orders = session.sql("SELECT * FROM VALUES ('o0', 'c1', TIMESTAMP_NTZ'2024-05-06 07:08:09'), ('o1', 'c2', NULL) "
+                         "AS t(order_id, customer_id, order_date)")
+    products, customers = session.createDataFrame([("p1",)], "product_id string"), session.createDataFrame([("c1",)], "customer_id string")
+    facts = fact_candidates(lines, orders, products, customers)
+    assert {r.order_item_id: r.reason for r in facts.collect()} == {
+        i: "unknown_product" if i in (50, 51) else "unknown_customer" if i % 3 else None for i in range(54) if i % 3 < 2}
+    plan = facts._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
