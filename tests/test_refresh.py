@@ -136,3 +136,9 @@ def test_restated_months_match_a_warehouse_rebuilt_at_each_close(spark, size):
             (a, n), (b, k) = then or (0, 0), now or (0, 0)
             want.append((month, a, b, b - a, n, k))
     assert_same_rows(timeline.revenue_restatement_by_month(spark, data), want)
+
+
+def test_a_missing_reference_is_named_once_with_its_first_line(spark):
+    facts = spark.createDataFrame([(3, "p9"), (2, "p9"), (1, "p1"), (4, None)], "order_item_id long, product_id string")
+    missing = refresh.missing_references(facts, spark.createDataFrame([("p1",)], "product_id string"), "product_id")
+    assert [(r.product_id, r.order_item_id) for r in missing.collect()] == [("p9", 2)]
