@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,10 +19,10 @@ END_ID = 2
 ID_TYPE = "<u4"
 # Bytes of text encoded at once: its distinct words and their ids are all held meanwhile.
 SLICE_BYTES = 1 << 18
-# Small letters of ASCII and Latin-1 in UTF-8, words of them, and words that may end in punctuation.
-LETTER = rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])"
-LETTERS = re.compile(LETTER + rb"+")
-FORM = re.compile(rb"(.*(?:[0-9]|" + LETTER + rb"))([!-/:-@\[-`{-~]*)", re.DOTALL)
+# Words of small letters of ASCII and Latin-1 in UTF-8, closing punctuation, and what may stand before it.
+LETTERS = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
+STOPS = string.punctuation.encode()
+BEFORE_STOPS = tuple(c.encode() for c in (*string.digits, *string.ascii_lowercase, *map(chr, range(0xDF, 0x100))) if c != "÷")
 # How byte-level merge tables spell the letters beyond ASCII.
 SPELLING = {ord(c): ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(c)[0][0]
             for c in map(chr, range(0xDF, 0x100)) if c.isalpha()}
@@ -45,6 +46,7 @@ class WordEncoder:
     def __init__(self, path: str, end_id: int = END_ID, remembered: int = 300_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
         self.end = np.array([end_id], ID_TYPE).tobytes()
         self.coded = [i.to_bytes(4, "little") for i in range(max(self.tokenizer.get_vocab().values()) + 1)]
         # Words in use since the last change of generations, and those of the generation before.
@@ -64,7 +66,7 @@ class WordEncoder:
     def _merged(self, word: bytes) -> bytes:
         """The ids of a word that is looked up in the merge table directly."""
         spelled = word.decode() if word.isascii() else word.decode().translate(SPELLING)
-        return b"".join([self.coded[t.id] for t in self.tokenizer.model.tokenize(spelled)])
+        return b"".join([self.coded[t.id] for t in self.merge(spelled)])
 
     def _recall(self, words: list[bytes]) -> tuple[list[bytes | None], list[int]]:
         """The remembered ids of words, and the positions of those not remembered."""
@@ -81,14 +83,14 @@ class WordEncoder:
         forms, others = [], []
         for word in words:
             # Marks such as <|endoftext|> are read by exact spelling.
-            if self.by_form and b"<" not in word and (match := FORM.fullmatch(word)) and match[2]:
-                forms.append((word, match[1], match[2]))
+            core = word.rstrip(STOPS) if self.by_form else word
+            if len(core) < len(word) and core.endswith(BEFORE_STOPS) and b"<" not in word:
+                forms.append((word, core, word[len(core):]))
             else:
                 others.append(word)
-        parts = {part for _, *both in forms for part in both}
-        plain, unread = list(parts.union(others)), []
-        for word in map(plain.__getitem__, self._recall(plain)[1]):
-            if self.by_merges and LETTERS.fullmatch(word):
+        parts, unread = list({part for _, *both in forms for part in both}.difference(others)), []
+        for word in others + [parts[i] for i in self._recall(parts)[1]]:
+            if self.by_merges and (word.isalpha() and word.islower() or LETTERS.fullmatch(word)):
                 self.known[word] = self._merged(word)
             else:
                 unread.append(word)
@@ -108,7 +110,7 @@ class WordEncoder:
             marks = pc.match_substring(words, "<")
             words = pc.if_else(marks, words, lower) if pc.any(marks).as_py() else lower
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.cast(pa.large_binary()).to_pylist()
+        distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
         found, missing = self._recall(distinct)
         if missing:
             self._learn([distinct[i] for i in missing])

@@ -100,6 +100,14 @@ def test_word_encoder_gives_the_tokenizers_ids():
     assert WordEncoder(tokenizer_path(), remembered=20).encode(pa.array(texts)) == want
 
 
+def test_a_new_word_is_looked_up_once():
+    encoder, asked = WordEncoder(tokenizer_path()), []
+    recall = encoder._recall
+    encoder._recall = lambda words: (asked.extend(words), recall(words))[1]
+    encoder.encode(pa.array(["zebra crossing"]))
+    assert sorted(asked) == [b"crossing", b"zebra"]
+
+
 def test_word_encoder_holds_no_more_words_than_it_should_remember():
     encoder = WordEncoder(tokenizer_path(), remembered=1000)
     for i in range(40):
